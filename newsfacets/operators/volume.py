@@ -103,7 +103,7 @@ def loess_trend(daily: DataFrame, span: float = 0.75, points: int = 80) -> DataF
     pairs = pairs.withColumn("__rn", F.row_number().over(w_order))
     dq = F.max(F.when(F.col("__rn") == q, F.col("dist"))).over(Window.partitionBy(*tkey))
     pairs = pairs.withColumn("dmax", dq)
-    u = (F.col("x") - F.col("x0")) / F.col("dmax")
+    u = F.try_divide(F.col("x") - F.col("x0"), F.col("dmax"))
     weight = F.when((F.col("dmax") > 0) & (F.col("dist") < F.col("dmax")),
                     F.pow(1 - F.pow(F.col("dist") / F.col("dmax"), 3), 3)).otherwise(F.lit(0.0))
     pairs = pairs.withColumn("u", u).withColumn("w", weight)
@@ -115,9 +115,9 @@ def loess_trend(daily: DataFrame, span: float = 0.75, points: int = 80) -> DataF
     det = a * (d_ * f - e * e) - b * (b * f - c * e) + c * (b * e - c * d_)
     inv = moments.select(
         *[F.col(k).alias("i_" + k) for k in tkey],
-        F.when(F.col("n_w") >= 3, (d_ * f - e * e) / det).alias("c0"),
-        F.when(F.col("n_w") >= 3, (c * e - b * f) / det).alias("c1"),
-        F.when(F.col("n_w") >= 3, (b * e - c * d_) / det).alias("c2"))
+        F.when(F.col("n_w") >= 3, F.try_divide(d_ * f - e * e, det)).alias("c0"),
+        F.when(F.col("n_w") >= 3, F.try_divide(c * e - b * f, det)).alias("c1"),
+        F.when(F.col("n_w") >= 3, F.try_divide(b * e - c * d_, det)).alias("c2"))
     lw = pairs.join(inv, [pairs[k].eqNullSafe(inv["i_" + k]) for k in tkey]).withColumn(
         "l", F.col("w") * (F.col("c0") + F.col("c1") * F.col("u") + F.col("c2") * F.col("u") * F.col("u")))
     fits = lw.groupBy(*tkey, "x0").agg(
