@@ -117,17 +117,17 @@ WITH {_PLATFORM_LONG_SQL},
 ys AS (SELECT platform, PublishDate, ln(value) AS y FROM long
        WHERE PublishDate IS NOT NULL AND value > 0 AND ln(value) BETWEEN 0 AND 10),
 b AS (
-  SELECT platform, 'hour' AS by, CAST(hour(PublishDate) AS INTEGER) AS bucket, lpad(CAST(hour(PublishDate) AS VARCHAR), 2, '0') AS label, y FROM ys
+  SELECT platform, 'hour' AS "by", CAST(hour(PublishDate) AS INTEGER) AS bucket, lpad(CAST(hour(PublishDate) AS VARCHAR), 2, '0') AS label, y FROM ys
   UNION ALL
   SELECT platform, 'weekday', CAST(isodow(PublishDate) AS INTEGER), dayname(PublishDate), y FROM ys),
-q AS (SELECT platform, by, bucket, label, count(*) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median,
+q AS (SELECT platform, "by", bucket, label, count(*) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median,
         quantile_cont(y, 0.75) AS q3 FROM b GROUP BY ALL)
-SELECT q.platform, q.by, q.bucket, q.label, q.n,
+SELECT q.platform, q."by", q.bucket, q.label, q.n,
   min(y) FILTER (WHERE y >= q1 - 1.5 * (q3 - q1) AND y <= q3 + 1.5 * (q3 - q1)) AS whisker_lo,
   any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
   max(y) FILTER (WHERE y >= q1 - 1.5 * (q3 - q1) AND y <= q3 + 1.5 * (q3 - q1)) AS whisker_hi,
   count(*) FILTER (WHERE y < q1 - 1.5 * (q3 - q1) OR y > q3 + 1.5 * (q3 - q1)) AS n_outliers
-FROM q JOIN b USING (platform, by, bucket) GROUP BY q.platform, q.by, q.bucket, q.label, q.n
+FROM q JOIN b USING (platform, "by", bucket) GROUP BY q.platform, q."by", q.bucket, q.label, q.n
 """
 
 
