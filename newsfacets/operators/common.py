@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfacets.session import ensure_checkpoint_dir
+from newsfacets.session import run_dir
 
 
 def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str],
@@ -69,15 +69,13 @@ def numbered(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
     same materialised partitioning.  Rows equal in all order columns are numbered in any
     order.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     keys = [F.col(c) for c in group_cols]
     ordered = (df.repartitionByRange(*keys, *order_cols)
                .sortWithinPartitions(*keys, *order_cols)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__local", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    ordered = ordered.checkpoint(eager=True)
+    ordered = stage(ordered, "numbered")
     per_part = (ordered.groupBy("__pid", *group_cols)
                 .agg(F.count(F.lit(1)).alias("__n"), F.min("__local").alias("__first")))
     w = (Window.partitionBy(*group_cols).orderBy("__pid")
@@ -91,18 +89,43 @@ def numbered(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
             .drop("__pid", "__local", "__offset", "__first"))
 
 
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan a single time (a
+    reliable RDD checkpoint of an uncached plan computes it twice), and the stored table
+    survives the loss of any executor.
+    """
+    path = run_dir(df.sparkSession, f"stage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Checkpoint a derived table and report whether it is small enough to broadcast.
+    """Stage a derived table and report whether it is small enough to broadcast.
 
-    The table is written once to the shared checkpoint folder, so counting it and every
-    later use read the stored rows instead of recomputing them.  Callers broadcast it
-    only when it holds at most ``max_rows`` rows and fall back to a shuffle join beyond.
+    The table is written once to the shared folder, so counting it and every later use
+    read the stored rows instead of recomputing them.  Callers broadcast it only when it
+    holds at most ``max_rows`` rows and fall back to a shuffle join beyond.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    stored = df.checkpoint(eager=True)
+    stored = stage(df, "small")
     return stored, stored.count() <= max_rows
 
 
 def maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
     """``F.broadcast(df)`` when the size check passed, else ``df`` unchanged."""
     return F.broadcast(df) if small else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when the input has fewer partitions than cores.
+
+    A large input already arrives in many scan partitions and is returned unchanged; a
+    small file (one row group is one scan task) would otherwise run all per-row work
+    before the first shuffle in a single task.  Call it after selecting the needed
+    columns, so only those are moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import numbered, stack_columns, top_k_per_group
+from newsfacets.operators.common import numbered, spread, stack_columns, top_k_per_group
 from newsfacets.sources.tables import TEXT_FIELDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -22,7 +22,7 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def field_tokens(news: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
                  ) -> DataFrame:
     """One row per token occurrence: ``keep`` columns, field and word.  Null text gives none."""
-    stacked = stack_columns(news, fields, keep, "field", "text")
+    stacked = stack_columns(spread(news.select(*keep, *fields)), fields, keep, "field", "text")
     return stacked.select(*keep, "field", F.explode(word_tokens(F.col("text"))).alias("word"))
 
 

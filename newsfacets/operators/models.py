@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from newsfacets.functions.feedback import levels, platform_of, sentinel_as_zero, topic_of
 from newsfacets.functions.text import word_tokens
+from newsfacets.operators.common import spread, stage
 from newsfacets.sources.tables import N_SLICES, TOPICS
 
 
@@ -43,7 +44,7 @@ def early_feature_rows(feedback: DataFrame, early_slices: int = 6) -> DataFrame:
     for c in early:
         cond = cond & F.col(c).isNotNull()
     log1p0 = lambda c: F.log1p(F.greatest(sentinel_as_zero(F.col(c)), F.lit(0)))
-    return feedback.where(cond).select(
+    return spread(feedback.where(cond)).select(
         "FileName", "IDLink",
         platform_of(F.col("FileName")).alias("Platform"), topic_of(F.col("FileName")).alias("Topic"),
         *[log1p0(c).alias(f"x{i}") for i, c in enumerate(early, start=1)],
@@ -95,7 +96,8 @@ def fit_headline_sentiment(train: DataFrame, min_df: int = 3):
 
 def headline_rows(news: DataFrame) -> DataFrame:
     """News rows with a headline and a headline score: IDLink, tokens, SentimentHeadline."""
-    return (news.where(F.col("Headline").isNotNull() & F.col("SentimentHeadline").isNotNull())
+    return (spread(news.where(F.col("Headline").isNotNull() & F.col("SentimentHeadline").isNotNull())
+                   .select("IDLink", "Headline", "SentimentHeadline"))
             .select("IDLink", word_tokens(F.col("Headline")).alias("tokens"), "SentimentHeadline"))
 
 
@@ -108,7 +110,7 @@ def topic_rows(news: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
     label = F.lower(F.trim(F.col("Topic")))
     tokens = F.concat(F.coalesce(word_tokens(F.col("Title")), F.array().cast("array<string>")),
                       F.coalesce(word_tokens(F.col("Headline")), F.array().cast("array<string>")))
-    return (news.where(label.isin(*topics))
+    return (spread(news.where(label.isin(*topics)).select("IDLink", "Topic", "Title", "Headline"))
             .select("IDLink", label.alias("topic"), tokens.alias("tokens")))
 
 
@@ -159,7 +161,7 @@ def curve_rows(feedback: DataFrame) -> DataFrame:
     lv = levels()
     complete = F.forall(lv, lambda x: x.isNotNull())
     curve = F.transform(lv, lambda x: F.when(x == -1, F.lit(0)).otherwise(x).cast("double") / final)
-    return feedback.where(complete & (final > 0)).select("FileName", "IDLink", curve.alias("curve"))
+    return spread(feedback.where(complete & (final > 0))).select("FileName", "IDLink", curve.alias("curve"))
 
 
 def _assign(rows: DataFrame, centers: list[list[float]]) -> DataFrame:
@@ -180,6 +182,7 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5, max_rounds: int =
     numbers), so nothing grows with the row count on the driver and no lineage builds up.
     A cluster left empty is restarted at the row farthest from its centroid.
     """
+    rows = stage(rows.select("FileName", "IDLink", "curve"), "curves")
     vec = rows.select(array_to_vector("curve").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

@@ -152,7 +152,7 @@ def word_graph_components(spark: SparkSession, tables_dir: str,
     """Connected components of each topic's association graph (n_ab >= 5 and pmi > 0)."""
     news = read_news(spark, tables_dir)
     vocab, _ = co.materialize_small(co.topic_vocabulary(news, 100), co.BROADCAST_VOCAB_ROWS)
-    pmi = co.word_pmi(news, k=100)
+    pmi = co.word_pmi(news, k=100, vocab=vocab)
     edges = pmi.where((F.col("n_ab") >= min_pairs) & (F.col("pmi") > 0))
     return graph.word_components(vocab, edges)
 
