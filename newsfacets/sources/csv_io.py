@@ -9,6 +9,7 @@ a round trip makes is that an empty string reads back as null.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsfacets.sources.tables import NEWS_SCHEMA
@@ -67,3 +68,27 @@ def read_news_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_word_counts_csv(spark: SparkSession, path: str) -> DataFrame:
     """Per-topic word counts (field, topic, word, count) from CSV with a header."""
     return read_csv(spark, path, WORD_COUNTS_SCHEMA)
+
+
+def read_feedback_files(spark: SparkSession, folder: str,
+                        platforms: list[str] | None = None,
+                        topics: list[str] | None = None) -> DataFrame:
+    """The feedback file family ``{Platform}_{Topic}.csv`` as one table.
+
+    Files are CSV with a header (IDLink, TS1..TS144) read with the declared schema; the
+    platform and topic exist only in the file name, which each row keeps as FileName
+    (from the scan's file metadata).  With ``platforms`` / ``topics`` only those files
+    are listed, so unwanted files are never opened.
+    """
+    from newsfacets.sources.tables import FEEDBACK_VALUES_SCHEMA
+
+    base = folder.rstrip("/")
+    if platforms is None and topics is None:
+        paths = [f"{base}/*_*.csv"]
+    else:
+        ps = platforms or ["*"]
+        ts = topics or ["*"]
+        paths = [f"{base}/{p}_{t}.csv" for p in ps for t in ts]
+    df = (spark.read.schema(FEEDBACK_VALUES_SCHEMA).options(**READ_OPTIONS)
+          .option("header", "true").csv(paths))
+    return df.select(F.col("_metadata.file_name").alias("FileName"), *FEEDBACK_VALUES_SCHEMA.fieldNames())

@@ -98,3 +98,17 @@ def test_feedback_ingest_counts_per_file(spark, odd):
     assert sum(per_file.values()) == sum(got.values())
     assert {k.lower().removesuffix(".csv") for k in per_file} == {k.lower() for k in got}
     assert all(len(r.levels) == 144 for r in typed.select("levels").limit(20).collect())
+
+
+def test_feedback_file_family_reads_back(spark, odd):
+    from newsfacets.sources.csv_io import read_feedback_files
+
+    folder = tempfile.mkdtemp(prefix="family-")
+    table = read_feedback_series(spark, odd).toPandas()
+    for name, part in table.groupby("FileName"):
+        part.drop(columns=["FileName"]).astype("Int64").to_csv(os.path.join(folder, name), index=False)
+    back = read_feedback_files(spark, folder)
+    assert _rows(back) == _rows(read_feedback_series(spark, odd))
+    some = read_feedback_files(spark, folder, platforms=["LinkedIn"], topics=["Economy", "Software"])
+    assert {r.FileName for r in some.select("FileName").distinct().collect()} == {
+        "LinkedIn_Economy.csv", "LinkedIn_Software.csv"}
