@@ -123,8 +123,10 @@ def spread(df: DataFrame) -> DataFrame:
     A large input already arrives in many scan partitions and is returned unchanged; a
     small file (one row group is one scan task) would otherwise run all per-row work
     before the first shuffle in a single task.  Call it after selecting the needed
-    columns, so only those are moved.
+    columns, so only those are moved.  Streams pass through unchanged.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
