@@ -11,10 +11,11 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
-    CountVectorizer, CountVectorizerModel, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler,
+    CountVectorizer, CountVectorizerModel, IndexToString, Interaction, OneHotEncoder, StringIndexer,
+    VectorAssembler,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,16 +53,18 @@ def early_feature_rows(feedback: DataFrame, early_slices: int = 6) -> DataFrame:
 
 
 def fit_final_popularity(rows: DataFrame, early_slices: int = 6):
-    """Gradient-boosted trees on the early log levels, their growth and the platform and
-    topic (one-hot).  Returns the fitted pipeline."""
+    """Linear regression of y on the early log levels, their growth and the topic, with
+    every term also crossed with the platform (growth differs by platform).  One
+    distributed pass of normal-equation statistics; returns the fitted pipeline."""
     xs = [f"x{i}" for i in range(1, early_slices + 1)]
     rows = rows.withColumn("growth", F.col(xs[-1]) - F.col(xs[0]))
     stages = [
         StringIndexer(inputCols=["Platform", "Topic"], outputCols=["p_idx", "t_idx"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["p_idx", "t_idx"], outputCols=["p_vec", "t_vec"], handleInvalid="keep"),
-        VectorAssembler(inputCols=[*xs, "growth", "p_vec", "t_vec"], outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="y", maxIter=60, maxDepth=5, stepSize=0.1,
-                     seed=11),
+        VectorAssembler(inputCols=[*xs, "growth", "p_vec", "t_vec"], outputCol="base"),
+        Interaction(inputCols=["p_vec", "base"], outputCol="by_platform"),
+        VectorAssembler(inputCols=["base", "by_platform"], outputCol="features"),
+        LinearRegression(featuresCol="features", labelCol="y", regParam=0.0),
     ]
     return Pipeline(stages=stages).fit(rows)
 
@@ -84,12 +87,13 @@ def regression_report(scored: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- headline sentiment
 
 
-def fit_headline_sentiment(train: DataFrame, min_df: int = 3):
-    """Ridge regression of SentimentHeadline on the headline's token counts."""
+def fit_headline_sentiment(train: DataFrame, min_df: int = 5):
+    """Ridge regression of SentimentHeadline on the headline's token counts (tokens seen in
+    at least ``min_df`` training headlines)."""
     stages = [
         CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df),
         LinearRegression(featuresCol="features", labelCol="SentimentHeadline", regParam=0.05,
-                         elasticNetParam=0.0, maxIter=100),
+                         elasticNetParam=0.0, maxIter=30),
     ]
     return Pipeline(stages=stages).fit(train)
 
