@@ -127,12 +127,14 @@ def top_items_by_month(news: DataFrame, k: int = 10) -> DataFrame:
     """The k most popular items per Topic, month of first publication and platform.
 
     An item's popularity is its largest value over its dated rows; its month and Topic come
-    from its earliest dated row.  One aggregation per item, then a bounded top-k.
+    from its earliest dated row (among rows tied at that time, a non-null Topic first, then
+    the smallest).  One aggregation per item, then a bounded top-k.
     """
+    first = F.struct("PublishDate", F.col("Topic").isNull().alias("no_topic"), "Topic")
     items = (news.where(F.col("PublishDate").isNotNull())
              .groupBy("IDLink")
              .agg(*[F.max(p).alias(p) for p in PLATFORMS],
-                  F.min(F.struct("PublishDate", "Topic")).alias("__first")))
+                  F.min(first).alias("__first")))
     items = items.select("IDLink", *PLATFORMS,
                          F.col("__first.Topic").alias("Topic"),
                          F.date_format(F.col("__first.PublishDate"), "yyyy-MM").alias("month"))

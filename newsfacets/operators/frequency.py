@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import numbered, spread, stack_columns, top_k_per_group
+from newsfacets.operators.common import numbered, spread, stack_columns, stage, top_k_per_group
 from newsfacets.sources.tables import TEXT_FIELDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -119,6 +119,8 @@ def frequent_words(news: DataFrame, support: float = 0.01,
     """
     counts = word_counts(news.select("Topic", *fields), by=["Topic"], fields=fields) \
         .withColumnRenamed("Topic", "topic")
+    # One row per distinct word and group, read twice below: stored once.
+    counts = stage(counts, "word_counts")
     totals = counts.groupBy(F.col("field").alias("t_field"), F.col("topic").alias("t_topic")) \
         .agg(F.sum("count").alias("n_tokens"))
     joined = counts.join(totals, (counts.field == totals.t_field)

@@ -96,3 +96,59 @@ REPORTS: dict[str, Report] = {
     "headline_topic_model": model_reports.headline_topic_model,
     "feedback_curve_clusters": model_reports.feedback_curve_clusters,
 }
+
+
+# DuckDB SQL stating the same result as a report, over views named after the tables;
+# the test suite runs both and compares them.
+ORACLE_SQL: dict[str, str] = {
+    "clean_text_fields": text_reports.CLEAN_TEXT_FIELDS_SQL,
+    "word_counts_by_day": text_reports.WORD_COUNTS_BY_DAY_SQL,
+    "word_counts_indexed": text_reports.WORD_COUNTS_INDEXED_SQL,
+    "top_words_by_topic": text_reports.TOP_WORDS_BY_TOPIC_SQL,
+    "distinct_topics": text_reports.DISTINCT_TOPICS_SQL,
+    "cooccurrence_pairs": text_reports.COOCCURRENCE_PAIRS_SQL,
+    "word_pmi_by_topic": text_reports.WORD_PMI_BY_TOPIC_SQL,
+    "trending_words_by_day": text_reports.TRENDING_WORDS_BY_DAY_SQL,
+    "sentiment_by_hour": news_reports.SENTIMENT_BY_HOUR_SQL,
+    "sentiment_histogram": news_reports.SENTIMENT_HISTOGRAM_SQL,
+    "sentiment_popularity_corr": news_reports.SENTIMENT_POPULARITY_CORR_SQL,
+    "cross_platform_corr": news_reports.CROSS_PLATFORM_CORR_SQL,
+    "positive_popularity_long": news_reports.POSITIVE_POPULARITY_LONG_SQL,
+    "popularity_outliers": news_reports.POPULARITY_OUTLIERS_SQL,
+    "mean_log_popularity_by_hour": news_reports.MEAN_LOG_POPULARITY_BY_HOUR_SQL,
+    "top_sources_by_popularity": news_reports.TOP_SOURCES_BY_POPULARITY_SQL,
+    "news_per_topic": news_reports.NEWS_PER_TOPIC_SQL,
+    "publication_volume_by_hour_weekday": news_reports.PUBLICATION_VOLUME_BY_HOUR_WEEKDAY_SQL,
+    "source_volume": news_reports.SOURCE_VOLUME_SQL,
+    "news_exact_repeats": quality_reports.NEWS_EXACT_REPEATS_SQL,
+    "news_id_conflicts": quality_reports.NEWS_ID_CONFLICTS_SQL,
+    "popularity_curve_by_topic": feedback_reports.POPULARITY_CURVE_BY_TOPIC_SQL,
+    "time_to_half_final": feedback_reports.TIME_TO_HALF_FINAL_SQL,
+    "early_to_final_ratio": feedback_reports.EARLY_TO_FINAL_RATIO_SQL,
+    "feedback_decreasing_series": feedback_reports.FEEDBACK_DECREASING_SERIES_SQL,
+    "feedback_orphans": feedback_reports.FEEDBACK_ORPHANS_SQL,
+    "feedback_final_mismatch": feedback_reports.FEEDBACK_FINAL_MISMATCH_SQL,
+    "feedback_coverage": feedback_reports.FEEDBACK_COVERAGE_SQL,
+    "feedback_news_join": feedback_reports.FEEDBACK_NEWS_JOIN_SQL,
+    "early_popularity_job": feedback_reports.EARLY_POPULARITY_SQL,
+    "topic_sentiment_job": news_reports.TOPIC_SENTIMENT_SQL,
+    "temporal_popularity_job": news_reports.TEMPORAL_POPULARITY_BOX_SQL,
+    "news_volume_job": news_reports.NEWS_VOLUME_DAILY_SQL,
+    "news_invalid_rows": quality_reports.NEWS_INVALID_ROWS_SQL,
+    "news_dedup": quality_reports.NEWS_DEDUP_SQL,
+    "stream_news_dedup": quality_reports.NEWS_DEDUP_SQL,
+    "stream_topic_sentiment": news_reports.TOPIC_SENTIMENT_SQL,
+    "stream_early_popularity": feedback_reports.EARLY_POPULARITY_SQL,
+    "word_count_job": text_reports.WORD_COUNT_SCOPES_SQL,
+    "word_counts_csv_roundtrip": text_reports.WORD_COUNTS_BY_TOPIC_SQL,
+    "stream_word_counts_by_topic": text_reports.WORD_COUNTS_BY_TOPIC_SQL,
+    "cooccurrence_job": text_reports.COOCCURRENCE_CELLS_SQL,
+    "bow_normalize": bow_reports.BOW_NORMALIZE_SQL,
+    "bow_vocabulary": bow_reports.BOW_VOCABULARY_SQL,
+    "feedback_long": feedback_reports.FEEDBACK_LONG_SQL,
+    "feedback_ingest": feedback_reports.FEEDBACK_INGEST_SQL,
+    "news_ingest": quality_reports.NEWS_INGEST_SQL,
+    "news_csv_roundtrip": quality_reports.NEWS_CSV_ROUNDTRIP_SQL,
+    "stream_news_volume_by_day": quality_reports.NEWS_VOLUME_BY_DAY_SQL,
+    "top_items_by_month": quality_reports.TOP_ITEMS_BY_MONTH_SQL,
+}

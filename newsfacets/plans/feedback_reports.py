@@ -156,3 +156,18 @@ SELECT {_PLATFORM_SQL} AS Platform, n.IDLink, n.Source, n.Topic, n.PublishDate,
   n.SentimentHeadline, {_mean_sql(3)} AS hour_mean, {_mean_sql(72)} AS day_mean, f.TS144 AS final
 FROM feedback_series f JOIN news_items n ON n.IDLink = f.IDLink
 """
+
+
+FEEDBACK_LONG_SQL = f"""
+SELECT {_PLATFORM_SQL} AS Platform, {_TOPIC_SQL} AS Topic, IDLink,
+  CAST(unnest(generate_series(1, 144)) AS INTEGER) AS slice,
+  CAST(20 * unnest(generate_series(1, 144)) AS INTEGER) AS minutes,
+  unnest([{", ".join(f"TS{i}" for i in range(1, 145))}]) AS level
+FROM feedback_series
+"""
+
+FEEDBACK_INGEST_SQL = f"""
+SELECT {_PLATFORM_SQL} AS Platform, lower({_TOPIC_SQL}) AS Topic, IDLink,
+  [{", ".join(f"TS{i}" for i in range(1, 145))}] AS levels
+FROM feedback_series
+"""

@@ -77,3 +77,35 @@ SELECT IDLink, check_name AS "check" FROM c WHERE failed
 def news_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column: rows, nulls, distinct values and range."""
     return quality.column_profile(read_news(spark, tables_dir))
+
+
+NEWS_INGEST_SQL = f"SELECT {_ALL} FROM news_items WHERE PublishDate IS NOT NULL AND Topic IS NOT NULL"
+
+# CSV round trip: every row comes back, an empty string as null.
+NEWS_CSV_ROUNDTRIP_SQL = """
+SELECT IDLink, nullif(Title, '') AS Title, nullif(Headline, '') AS Headline, nullif(Source, '') AS Source,
+  nullif(Topic, '') AS Topic, PublishDate, SentimentTitle, SentimentHeadline, Facebook, GooglePlus, LinkedIn
+FROM news_items
+"""
+
+NEWS_VOLUME_BY_DAY_SQL = """
+SELECT Topic, CAST(PublishDate AS DATE) AS Day, count(*) AS nrNews
+FROM news_items WHERE CAST(PublishDate AS DATE) BETWEEN DATE '2015-11-10' AND DATE '2016-07-07' GROUP BY ALL
+"""
+
+# Top items: an item's month and Topic come from its earliest dated row (among rows tied
+# at that time, a non-null Topic first, then the smallest).
+TOP_ITEMS_BY_MONTH_SQL = """
+WITH items AS (
+  SELECT IDLink, max(Facebook) AS Facebook, max(GooglePlus) AS GooglePlus, max(LinkedIn) AS LinkedIn,
+    min(PublishDate) AS first_date,
+    min({'d': PublishDate, 'n': Topic IS NULL, 't': Topic}) AS first
+  FROM news_items WHERE PublishDate IS NOT NULL GROUP BY IDLink),
+long AS (
+  SELECT IDLink, first.t AS Topic, strftime(first_date, '%Y-%m') AS month, 'Facebook' AS platform, Facebook AS popularity FROM items
+  UNION ALL SELECT IDLink, first.t, strftime(first_date, '%Y-%m'), 'GooglePlus', GooglePlus FROM items
+  UNION ALL SELECT IDLink, first.t, strftime(first_date, '%Y-%m'), 'LinkedIn', LinkedIn FROM items),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY Topic, month, platform ORDER BY popularity DESC, IDLink) AS rank
+           FROM long WHERE popularity > 0)
+SELECT Topic, month, platform, CAST(rank AS INTEGER) AS rank, IDLink, popularity FROM ranked WHERE rank <= 10
+"""

@@ -180,3 +180,33 @@ def approx_distinct_words_by_topic(spark: SparkSession, tables_dir: str) -> Data
 def approx_top_words_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words holding at least 1% of their field and topic's token occurrences."""
     return fq.frequent_words(read_news(spark, tables_dir), support=0.01)
+
+
+# Word counts of every field in the three scopes of the word-count job.
+WORD_COUNT_SCOPES_SQL = f"""
+WITH {_STACKED_SQL}
+SELECT field, 'total' AS scope, CAST(NULL AS VARCHAR) AS group_value, word, count(*) AS count FROM tokens GROUP BY ALL
+UNION ALL
+SELECT field, 'timestamp', strftime(PublishDate, '%Y-%m-%d %H:%M:%S'), word, count(*) FROM tokens GROUP BY ALL
+UNION ALL
+SELECT field, 'topic', Topic, word, count(*) FROM tokens GROUP BY ALL
+"""
+
+# Word counts per field and Topic as stored.
+WORD_COUNTS_BY_TOPIC_SQL = f"""
+WITH {_STACKED_SQL}
+SELECT field, Topic AS topic, word, count(*) AS count FROM tokens GROUP BY ALL
+"""
+
+# The k x k co-occurrence grid of every (field, topic) vocabulary, k = 100.
+COOCCURRENCE_CELLS_SQL = f"""
+{_VOCAB_SETS_SQL},
+pairs AS (SELECT a.field, a.topic, a.word AS word_a, b.word AS word_b, count(*) AS n
+          FROM hits a JOIN hits b ON a.rid = b.rid AND a.field = b.field AND a.word < b.word GROUP BY ALL)
+SELECT r.field, r.topic, CAST(r.rank AS INTEGER) AS row_rank, CAST(c.rank AS INTEGER) AS col_rank,
+  r.word AS row_word, c.word AS col_word,
+  CASE WHEN r.word = c.word THEN 0 ELSE coalesce(p.n, 0) END AS count
+FROM vocab r JOIN vocab c ON r.field = c.field AND r.topic = c.topic
+LEFT JOIN pairs p ON p.field = r.field AND p.topic = r.topic
+  AND p.word_a = least(r.word, c.word) AND p.word_b = greatest(r.word, c.word)
+"""

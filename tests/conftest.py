@@ -8,6 +8,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -65,7 +66,11 @@ def _value(v, digits: int):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, digits)
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() else round(v, digits)
+    if isinstance(v, np.ma.MaskedArray):
+        return _value(v.tolist(), digits)
     if isinstance(v, (datetime.datetime, datetime.date, pd.Timestamp)):
         return pd.Timestamp(v).isoformat()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)) and getattr(v, "ndim", 1) == 0:
