@@ -17,6 +17,9 @@ Report = Callable[[SparkSession, str], DataFrame]
 REPORTS: dict[str, Report] = {
     # words
     "clean_text_fields": text_reports.clean_text_fields,
+    "word_counts_total": text_reports.word_counts_total,
+    "word_counts_by_timestamp": text_reports.word_counts_by_timestamp,
+    "word_counts_by_topic": text_reports.word_counts_by_topic,
     "word_counts_by_day": text_reports.word_counts_by_day,
     "word_counts_indexed": jobs.word_counts_indexed_job,
     "top_words_by_topic": text_reports.top_words_by_topic,
@@ -26,6 +29,7 @@ REPORTS: dict[str, Report] = {
     "approx_top_words_by_topic": text_reports.approx_top_words_by_topic,
     # co-occurrence
     "cooccurrence_pairs": text_reports.cooccurrence_pairs,
+    "cooccurrence_cells": text_reports.cooccurrence_cells,
     "cooccurrence_matrix_wide": text_reports.cooccurrence_matrix_wide,
     "word_pmi_by_topic": text_reports.word_pmi_by_topic,
     "cooccurrence_word_rank": text_reports.cooccurrence_word_rank,
@@ -36,12 +40,14 @@ REPORTS: dict[str, Report] = {
     "sentiment_popularity_corr": news_reports.sentiment_popularity_corr,
     "cross_platform_corr": news_reports.cross_platform_corr,
     "positive_popularity_long": news_reports.positive_popularity_long,
+    "temporal_popularity_box": news_reports.temporal_popularity_box,
     "popularity_outliers": news_reports.popularity_outliers,
     "mean_log_popularity_by_hour": news_reports.mean_log_popularity_by_hour,
     "top_sources_by_popularity": news_reports.top_sources_by_popularity,
     "top_items_by_month": news_reports.top_items_by_month,
     "approx_popularity_quantiles": news_reports.approx_popularity_quantiles,
     "news_per_topic": news_reports.news_per_topic,
+    "news_volume_daily": news_reports.news_volume_daily,
     "news_volume_trend": news_reports.news_volume_trend,
     "publication_volume_by_hour_weekday": news_reports.publication_volume_by_hour_weekday,
     "source_volume": news_reports.source_volume,
@@ -51,6 +57,7 @@ REPORTS: dict[str, Report] = {
     "news_id_conflicts": quality_reports.news_id_conflicts,
     "news_column_profile": quality_reports.news_column_profile,
     # feedback series
+    "early_popularity": feedback_reports.early_popularity,
     "feedback_long": feedback_reports.feedback_long,
     "popularity_curve_by_topic": feedback_reports.popularity_curve_by_topic,
     "time_to_half_final": feedback_reports.time_to_half_final,
@@ -64,6 +71,7 @@ REPORTS: dict[str, Report] = {
     "bow_normalize": bow_reports.bow_normalize,
     "bow_term_counts": bow_reports.bow_term_counts,
     "bow_vocabulary": bow_reports.bow_vocabulary,
+    "bow_features_long": bow_reports.bow_features_long,
     "bow_features_wide": bow_reports.bow_features_wide,
     "tfidf_top_terms": bow_reports.tfidf_top_terms,
     # jobs that write outputs
@@ -151,4 +159,11 @@ ORACLE_SQL: dict[str, str] = {
     "news_csv_roundtrip": quality_reports.NEWS_CSV_ROUNDTRIP_SQL,
     "stream_news_volume_by_day": quality_reports.NEWS_VOLUME_BY_DAY_SQL,
     "top_items_by_month": quality_reports.TOP_ITEMS_BY_MONTH_SQL,
+    "word_counts_total": text_reports.WORD_COUNTS_TOTAL_SQL,
+    "word_counts_by_timestamp": text_reports.WORD_COUNTS_BY_TIMESTAMP_SQL,
+    "word_counts_by_topic": text_reports.WORD_COUNTS_BY_TOPIC_SQL,
+    "cooccurrence_cells": text_reports.COOCCURRENCE_CELLS_SQL,
+    "temporal_popularity_box": news_reports.TEMPORAL_POPULARITY_BOX_SQL,
+    "news_volume_daily": news_reports.NEWS_VOLUME_DAILY_SQL,
+    "early_popularity": feedback_reports.EARLY_POPULARITY_SQL,
 }

@@ -14,7 +14,7 @@ from newsfacets.functions.text import clean_text
 from newsfacets.operators import cooccurrence as co
 from newsfacets.operators import frequency as fq
 from newsfacets.operators import graph
-from newsfacets.sources.tables import read_news, read_stop_words
+from newsfacets.sources.tables import TEXT_FIELDS, read_news, read_stop_words
 
 # DuckDB fragment: both text fields stacked and cleaned like functions.text.cleaned_lower.
 _CLEAN = (
@@ -60,6 +60,37 @@ FROM tokens GROUP BY ALL
 """
 
 
+def word_counts_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of each word of each text field over all news rows."""
+    return fq.word_counts(read_news(spark, tables_dir)).select("field", "word", "count")
+
+
+WORD_COUNTS_TOTAL_SQL = f"""
+WITH {_STACKED_SQL}
+SELECT field, word, count(*) AS count FROM tokens GROUP BY ALL
+"""
+
+
+def word_counts_by_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per field and whole publication timestamp (as yyyy-MM-dd HH:mm:ss text)."""
+    news = read_news(spark, tables_dir).select(
+        F.date_format("PublishDate", fq.TIMESTAMP_FORMAT).alias("date"), *TEXT_FIELDS)
+    return fq.word_counts(news, by=["date"]).select("field", "date", "word", "count")
+
+
+WORD_COUNTS_BY_TIMESTAMP_SQL = f"""
+WITH {_STACKED_SQL}
+SELECT field, strftime(PublishDate, '%Y-%m-%d %H:%M:%S') AS date, word, count(*) AS count
+FROM tokens GROUP BY ALL
+"""
+
+
+def word_counts_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per field and Topic as stored (a null Topic is its own group)."""
+    news = read_news(spark, tables_dir).select(F.col("Topic").alias("topic"), *TEXT_FIELDS)
+    return fq.word_counts(news, by=["topic"]).select("field", "topic", "word", "count")
+
+
 def word_counts_indexed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overall word counts per field with their 0-based position in the count ranking."""
     return fq.indexed_word_counts(read_news(spark, tables_dir))
@@ -121,6 +152,12 @@ def cooccurrence_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return co.matrix_wide(cells, k=100)
 
 
+def cooccurrence_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every topic's 100 x 100 co-occurrence grid in long form: one row per (row, column)
+    rank pair with both words and the mirrored pair count (0 on the diagonal)."""
+    return co.cooccurrence_matrix(read_news(spark, tables_dir), k=100)
+
+
 def word_pmi_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pointwise mutual information of co-occurring vocabulary words per field and topic."""
     return co.word_pmi(read_news(spark, tables_dir), k=100)
