@@ -131,3 +131,68 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
+
+
+# Rows of one join key that one task handles on each side before the key is split.
+HOT_KEY_ROWS = 1_000_000
+# Largest hot-key table (rows) that is broadcast; beyond it the plain join is used.
+BROADCAST_HOT_KEYS = 100_000
+
+
+def _salt_of_row(parts: Column) -> Column:
+    """A bucket 0..parts-1 for each row from its position in its partition (partition id
+    and row number), so exact repeats of a row spread over the buckets too.  Computed in
+    the stage that reads the rows, where their order is fixed, a recomputed task gives
+    the same buckets."""
+    return F.pmod(F.xxhash64(F.monotonically_increasing_id()), parts).cast("int")
+
+
+def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Inner equi-join on ``keys`` (same names on both sides, nulls never match) that
+    splits hot keys over many tasks instead of joining each one in a single task.
+
+    A key is hot when either side holds more than ``hot_rows`` rows of it; there are at
+    most (left rows + right rows) / hot_rows such keys, and that table is broadcast when
+    it holds at most ``BROADCAST_HOT_KEYS`` rows (else the plain join runs and adaptive
+    execution splits skewed partitions).  A hot key with nl left and nr right rows becomes
+    an sl x sr grid of buckets, sl = ceil(nl / hot_rows), sr = ceil(nr / hot_rows): each
+    left row takes one row of the grid and is repeated over its sr columns, each right
+    row takes one column and is repeated over its sl rows, so every matching pair meets
+    in exactly one bucket and each bucket pairs at most hot_rows x hot_rows rows.  Other
+    keys keep a single bucket.  The key counts are partial aggregations, so they shuffle
+    at most one row per key and task.
+    """
+    keys = list(keys)
+    present = [F.col(k).isNotNull() for k in keys]
+    cond = present[0]
+    for c in present[1:]:
+        cond = cond & c
+
+    def hot_side(df: DataFrame, name: str) -> DataFrame:
+        return (df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+                .where(F.col("__n") > hot_rows)
+                .select(*keys, F.ceil(F.col("__n") / hot_rows).cast("int").alias(name)))
+
+    hot = hot_side(left, "__sl").join(hot_side(right, "__sr"), keys, "full")
+    hot = hot.select(*keys, F.coalesce("__sl", F.lit(1)).alias("__sl"),
+                     F.coalesce("__sr", F.lit(1)).alias("__sr"))
+    hot, small = materialize_small(hot, BROADCAST_HOT_KEYS)
+    if not small:
+        return left.join(right, keys)
+    hot = F.broadcast(hot)
+
+    def buckets(n: Column) -> Column:
+        return F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1)
+
+    lft = (left.join(hot, keys, "left")
+           .withColumn("__a", F.when(F.col("__sl").isNull(), F.lit(0))
+                       .otherwise(_salt_of_row(F.col("__sl"))))
+           .withColumn("__b", F.explode(buckets(F.col("__sr"))))
+           .drop("__sl", "__sr"))
+    rgt = (right.join(hot, keys, "left")
+           .withColumn("__b", F.when(F.col("__sr").isNull(), F.lit(0))
+                       .otherwise(_salt_of_row(F.col("__sr"))))
+           .withColumn("__a", F.explode(buckets(F.col("__sl"))))
+           .drop("__sl", "__sr"))
+    return lft.join(rgt, [*keys, "__a", "__b"]).drop("__a", "__b")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.feedback import levels, mean_first_slices, platform_of, topic_of
-from newsfacets.operators.common import stack_columns
+from newsfacets.operators.common import HOT_KEY_ROWS, skew_join, stack_columns
 from newsfacets.sources.tables import N_SLICES, PLATFORMS, SLICE_MINUTES
 
 HOUR_SLICES = 3
@@ -108,7 +108,7 @@ def first_drop(feedback: DataFrame) -> DataFrame:
 
 def orphans(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """Series (repeats kept) whose IDLink matches no news item: FileName, IDLink."""
-    ids = news.select("IDLink").where(F.col("IDLink").isNotNull())
+    ids = news.select("IDLink").where(F.col("IDLink").isNotNull()).distinct()
     return feedback.select("FileName", "IDLink").join(ids, "IDLink", "left_anti") \
         .select("FileName", "IDLink")
 
@@ -145,16 +145,21 @@ def coverage(feedback: DataFrame, news: DataFrame, platforms: list[str] = PLATFO
             .withColumn("share", F.col("n_with_series") / F.col("n_items")))
 
 
-def news_join(feedback: DataFrame, news: DataFrame) -> DataFrame:
+def news_join(feedback: DataFrame, news: DataFrame, hot_rows: int = HOT_KEY_ROWS
+              ) -> DataFrame:
     """Inner join of series and news rows on IDLink (repeats multiply): early means beside
-    the item's outlet, time and sentiment, and final = TS144."""
+    the item's outlet, time and sentiment, and final = TS144.
+
+    Both sides can repeat an IDLink, so a hot identifier's product is split over a grid
+    of tasks (``skew_join``) rather than built in one.
+    """
     series = feedback.select(
-        platform_of(F.col("FileName")).alias("Platform"), F.col("IDLink").alias("f_IDLink"),
+        platform_of(F.col("FileName")).alias("Platform"), "IDLink",
         mean_first_slices(HOUR_SLICES).alias("hour_mean"),
         mean_first_slices(DAY_SLICES).alias("day_mean"),
         F.col(f"TS{N_SLICES}").alias("final"))
     items = news.select("IDLink", "Source", "Topic", "PublishDate", "SentimentTitle",
                         "SentimentHeadline")
-    return (series.join(items, series.f_IDLink == items.IDLink)
+    return (skew_join(series, items, ["IDLink"], hot_rows)
             .select("Platform", "IDLink", "Source", "Topic", "PublishDate", "SentimentTitle",
                     "SentimentHeadline", "hour_mean", "day_mean", "final"))
