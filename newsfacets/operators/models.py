@@ -184,9 +184,13 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5, max_rounds: int =
     Spark ML's k-means|| gives the start; Lloyd rounds then run until the centroids stop
     moving.  Each round is one distributed pass whose result is k centroids (k x 144
     numbers), so nothing grows with the row count on the driver and no lineage builds up.
-    A cluster left empty is restarted at the row farthest from its centroid.
+    A cluster left empty is restarted at the row farthest from its centroid.  No
+    complete curve gives no rows.
     """
     rows = stage(rows.select("FileName", "IDLink", "curve"), "curves")
+    if rows.isEmpty():
+        return rows.select("FileName", "IDLink", F.lit(None).cast("int").alias("cluster"),
+                           F.lit(None).cast("double").alias("dist"))
     vec = rows.select(array_to_vector("curve").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

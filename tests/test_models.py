@@ -66,3 +66,13 @@ def test_headline_topic_mixtures_sum_to_one(spark, sf001):
     for r in mix.collect():
         assert sum(r.mixture) == pytest.approx(1.0, abs=1e-6)
         assert 0 <= r.top_topic < 3
+
+
+def test_curve_clusters_without_complete_curves(spark, data_root):
+    # In the dirty tables every series misses at least one slice, so no curve qualifies.
+    feedback = read_feedback_series(spark, f"{data_root}/odd")
+    rows = models.curve_rows(feedback)
+    assert rows.count() == 0
+    out = models.cluster_curves(rows)
+    assert out.columns == ["FileName", "IDLink", "cluster", "dist"]
+    assert out.count() == 0
