@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsfacets.functions.rows import row_fingerprint
 from newsfacets.operators import feedback as fb
 from newsfacets.operators.frequency import field_tokens
 from newsfacets.operators.quality import merge_items
@@ -45,10 +46,13 @@ def feedback_stream(spark: SparkSession, folder: str, file_glob: str = "feedback
 def dedup_news(news: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Append each distinct news row once, however late its repeats arrive.
 
-    The set of seen rows lives in the checkpointed state store; repeats are dropped
-    against it and the file sink records each batch once.
+    The set of seen rows lives in the checkpointed state store, keyed by each row's
+    32-byte fingerprint rather than the row itself, so the state holds one short key per
+    distinct row; repeats are dropped against it and the file sink records each batch
+    once.
     """
-    run_append_files(news.dropDuplicates(NEWS_COLUMNS), table, checkpoint)
+    keyed = news.withColumn("__row", row_fingerprint(NEWS_SCHEMA))
+    run_append_files(keyed.dropDuplicates(["__row"]).select(*NEWS_COLUMNS), table, checkpoint)
     return news.sparkSession.read.schema(NEWS_SCHEMA).parquet(table)
 
 
