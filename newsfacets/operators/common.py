@@ -25,8 +25,9 @@ def stack_columns(df: DataFrame, columns: Sequence[str], keep: Sequence[str],
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame to every row of ``df``.
 
-    The one-row side is broadcast (its size is one row by construction) and joined on a
-    constant key, so the plan is a broadcast hash join rather than a cartesian product.
+    The one-row side is broadcast (its size is one row by construction); Spark plans the
+    constant-key join as a broadcast nested-loop join against that single row, so it is
+    one pass over ``df`` with no shuffle.
     """
     key = "__scalar_key"
     return (df.withColumn(key, F.lit(1))
