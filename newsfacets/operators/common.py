@@ -68,11 +68,15 @@ def numbered(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Colu
     groups-per-partition rows) gives every partition its offset.  The partitioned rows are
     checkpointed to the shared folder first, so the counts and the positions come from the
     same materialised partitioning.  Rows equal in all order columns are numbered in any
-    order.
+    order; their position in the input breaks the tie, so the range partitioning can split
+    even a large group of identical rows over many tasks.
     """
     keys = [F.col(c) for c in group_cols]
-    ordered = (df.repartitionByRange(*keys, *order_cols)
-               .sortWithinPartitions(*keys, *order_cols)
+    tie = F.col("__tie")
+    ordered = (df.withColumn("__tie", F.monotonically_increasing_id())
+               .repartitionByRange(*keys, *order_cols, tie)
+               .sortWithinPartitions(*keys, *order_cols, tie)
+               .drop("__tie")
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__local", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))

@@ -61,3 +61,30 @@ def test_news_join_with_hot_identifiers(spark, data_root):
                     hot_rows=1).toPandas()
     want = duck(tables).sql(FEEDBACK_NEWS_JOIN_SQL).df()
     assert_same_rows(got[list(want.columns)], want)
+
+
+def test_numbering_splits_a_group_of_copies(spark):
+    from pyspark.sql import functions as F
+
+    from newsfacets.operators.common import numbered
+
+    # A third of the rows are exact copies of one row; the rest are distinct.
+    rows = [(7, "same")] * 300 + [(i, f"v{i}") for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, v string").repartition(6)
+    # Keep the tiny range partitions apart so that their spread can be seen.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = numbered(df, [], [F.asc("k"), F.asc("v")], "n")
+        got = out.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(r["n"] for r in got) == list(range(1, len(rows) + 1))
+    ordered = sorted(got, key=lambda r: r["n"])
+    assert [(r["k"], r["v"]) for r in ordered] == sorted(rows)
+    # The staged partitioning keeps each row's range partition; the copies span several.
+    staged = out.inputFiles()[0].rsplit("/", 1)[0]
+    parts = (spark.read.parquet(staged).where(F.col("v") == "same")
+             .select("__pid").distinct().count())
+    assert parts > 1
