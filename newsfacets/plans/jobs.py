@@ -109,7 +109,7 @@ def topic_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     The summary has one row per distinct topic, so it is written as a single file."""
     out = _out(spark, "topic_sentiment_job", out_dir)
     summary = _write_parquet(sent.topic_sentiment(read_news(spark, tables_dir)), f"{out}/summary")
-    write_csv(summary.coalesce(1).orderBy("Topic"), f"{out}/topic_sentiment_summary")
+    write_csv(summary.orderBy("Topic").coalesce(1), f"{out}/topic_sentiment_summary")
     return summary
 
 
@@ -146,7 +146,7 @@ def news_volume_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     daily = _write_parquet(vol.news_per_topic_day(read_news(spark, tables_dir)), f"{out}/daily")
     write_csv(daily.orderBy("Day", "Topic"), f"{out}/news_per_topic_day")
     totals = daily.groupBy("Topic").agg(F.sum("nrNews").alias("nrNews"))
-    write_csv(totals.coalesce(1).orderBy("Topic"), f"{out}/news_per_topic")
+    write_csv(totals.orderBy("Topic").coalesce(1), f"{out}/news_per_topic")
     write_csv(vol.loess_trend(daily).orderBy("Topic", "grid_no"), f"{out}/news_volume_trend")
     return daily.select("Topic", "Day", "month", "nrNews")
 

@@ -112,3 +112,17 @@ def test_feedback_file_family_reads_back(spark, odd):
     some = read_feedback_files(spark, folder, platforms=["LinkedIn"], topics=["Economy", "Software"])
     assert {r.FileName for r in some.select("FileName").distinct().collect()} == {
         "LinkedIn_Economy.csv", "LinkedIn_Software.csv"}
+
+
+def test_per_topic_summaries_are_one_sorted_file(spark, odd):
+    import glob
+
+    out = _out()
+    jobs.topic_sentiment_job(spark, odd, f"{out}/sentiment")
+    jobs.news_volume_job(spark, odd, f"{out}/volume")
+    for folder in (f"{out}/sentiment/topic_sentiment_summary", f"{out}/volume/news_per_topic"):
+        parts = glob.glob(f"{folder}/part-*")
+        assert len(parts) == 1
+        with open(parts[0], encoding="utf-8") as fh:
+            topics = [line.split(",")[0] for line in fh.read().splitlines()[1:]]
+        assert topics == sorted(topics) and len(topics) == len(set(topics))
