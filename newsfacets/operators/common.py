@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsfacets.session import run_dir
@@ -103,9 +105,38 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     """
     path = run_dir(df.sparkSession, f"stage/{name}")
     df.write.mode("overwrite").parquet(path)
+    _staged_paths().append(path)
     return df.sparkSession.read.parquet(path)
 
 
+_local = threading.local()
+
+
+def _staged_paths() -> list[str]:
+    if not hasattr(_local, "paths"):
+        _local.paths = []
+    return _local.paths
+
+
+@contextmanager
+def staged_tables_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that ``stage`` wrote inside it (in this
+    thread).  For work whose results are written elsewhere before the block ends, so
+    the shared folder does not keep every run's intermediates."""
+    paths = _staged_paths()
+    start = len(paths)
+    try:
+        yield
+    finally:
+        mine = paths[start:]
+        del paths[start:]
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in mine:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+
+
 def materialize_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Stage a derived table and report whether it is small enough to broadcast.
 

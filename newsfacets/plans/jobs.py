@@ -3,11 +3,15 @@
 Every job takes ``(spark, tables_dir, out_dir=None)``.  Without ``out_dir`` it writes to
 a fresh folder under the cluster's shared folder (``spark.checkpoint.dir``).  Outputs are
 written with mode "overwrite", so rerunning a job after a stop replaces its outputs and
-never appends twice.  Each job returns its main result read back from what it wrote.
+never appends twice.  Each job returns its main result read back from what it wrote, and
+removes the intermediates it staged once its outputs are written.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +23,23 @@ from newsfacets.operators import frequency as fq
 from newsfacets.operators import quality
 from newsfacets.operators import sentiment as sent
 from newsfacets.operators import volume as vol
+from newsfacets.operators.common import staged_tables_removed
 from newsfacets.session import run_dir
 from newsfacets.sources import item_table
 from newsfacets.sources.csv_io import read_news_csv, read_word_counts_csv, write_csv
 from newsfacets.sources.tables import NEWS_SCHEMA, read_feedback_series, read_news, read_stop_words
 
 
+def _removes_staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run ``job`` and then remove the intermediates it staged: a job's result is read
+    back from its own output folder, so nothing it returns depends on them."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
+        with staged_tables_removed(spark):
+            return job(spark, tables_dir, *args, **kwargs)
+    return run
+
+
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
 
@@ -37,6 +52,7 @@ def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.parquet(path)
 
 
+@_removes_staged
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts of titles and headlines overall, per timestamp and per topic.
 
@@ -58,6 +74,7 @@ def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return counts.select("field", "scope", "group_value", "word", "count")
 
 
+@_removes_staged
 def word_counts_indexed_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                             ) -> DataFrame:
     """Overall counts per field with their 0-based ranking position, written as CSV whose
@@ -69,6 +86,7 @@ def word_counts_indexed_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return indexed.select("field", "index", "word", "count")
 
 
+@_removes_staged
 def word_counts_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                               ) -> DataFrame:
     """Per-topic word counts written as CSV with a header and read back with a declared schema."""
@@ -79,6 +97,7 @@ def word_counts_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str
     return read_word_counts_csv(spark, f"{out}/per_topic_word_counts")
 
 
+@_removes_staged
 def news_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """News items written as CSV with a header and read back with the declared schema."""
     out = _out(spark, "news_csv_roundtrip", out_dir)
@@ -86,6 +105,7 @@ def news_csv_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None
     return read_news_csv(spark, f"{out}/news")
 
 
+@_removes_staged
 def early_popularity_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                          ) -> DataFrame:
     """First-hour and first-day mean popularity of every feedback series.
@@ -102,6 +122,7 @@ def early_popularity_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     return means.select("Platform", "Topic", "IDLink", "hour_mean", "day_mean")
 
 
+@_removes_staged
 def topic_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                         ) -> DataFrame:
     """Sum and mean of title and headline sentiment per topic, written as a CSV summary.
@@ -113,6 +134,7 @@ def topic_sentiment_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return summary
 
 
+@_removes_staged
 def cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 100
                      ) -> DataFrame:
     """Co-occurrence matrix of each topic's k most frequent words, per topic and field.
@@ -129,6 +151,7 @@ def cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return cells.select("field", "topic", "row_rank", "col_rank", "row_word", "col_word", "count")
 
 
+@_removes_staged
 def temporal_popularity_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                             ) -> DataFrame:
     """Box statistics of log popularity per platform by publication hour and weekday,
@@ -139,6 +162,7 @@ def temporal_popularity_job(spark: SparkSession, tables_dir: str, out_dir: str |
     return stats
 
 
+@_removes_staged
 def news_volume_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Items per topic and day inside the collection window, with per-topic totals and the
     smoothed daily trend, each written as CSV; daily rows sorted by day."""
@@ -151,6 +175,7 @@ def news_volume_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return daily.select("Topic", "Day", "month", "nrNews")
 
 
+@_removes_staged
 def bow_dataset_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     topic: str = "economy") -> DataFrame:
     """Bag-of-words features of one topic's headlines.
@@ -170,6 +195,7 @@ def bow_dataset_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
                         "n_terms", "term", "tf")
 
 
+@_removes_staged
 def news_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read news with the declared schema, quarantine rows without PublishDate or Topic
     (with the first failed check as reason) and write the clean news table."""
@@ -179,6 +205,7 @@ def news_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return _write_parquet(valid, f"{out}/news").select(*NEWS_SCHEMA.fieldNames())
 
 
+@_removes_staged
 def news_invalid_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validation report (one row per row and failed check) written beside the quarantine."""
     out = _out(spark, "news_invalid_rows", out_dir)
@@ -188,6 +215,7 @@ def news_invalid_rows(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _write_parquet(quality.failed_checks(news), f"{out}/report").select("IDLink", "check")
 
 
+@_removes_staged
 def news_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the news table without exact repeated rows."""
     out = _out(spark, "news_dedup", out_dir)
@@ -195,6 +223,7 @@ def news_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         *NEWS_SCHEMA.fieldNames())
 
 
+@_removes_staged
 def news_item_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the news rows into the item table keyed by IDLink and return the new version.
 
@@ -205,6 +234,7 @@ def news_item_merge(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return item_table.read_version(spark, path, v, NEWS_SCHEMA)
 
 
+@_removes_staged
 def feedback_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the feedback file family with its declared schema and write one typed table
     (Platform, Topic, IDLink, levels) partitioned by Platform and Topic."""

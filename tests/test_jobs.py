@@ -126,3 +126,17 @@ def test_per_topic_summaries_are_one_sorted_file(spark, odd):
         with open(parts[0], encoding="utf-8") as fh:
             topics = [line.split(",")[0] for line in fh.read().splitlines()[1:]]
         assert topics == sorted(topics) and len(topics) == len(set(topics))
+
+
+def test_jobs_remove_their_staged_tables(spark, odd):
+    import glob
+
+    from newsfacets.session import shared_dir
+
+    stage_root = f"{shared_dir(spark)}/newsfacets/stage"
+    before = set(glob.glob(f"{stage_root}/*/*"))
+    feats = jobs.bow_dataset_job(spark, odd, _out())
+    indexed = jobs.word_counts_indexed_job(spark, odd, _out())
+    assert set(glob.glob(f"{stage_root}/*/*")) == before
+    # The returned results read the jobs' own outputs and stay usable.
+    assert feats.count() > 0 and indexed.count() > 0
