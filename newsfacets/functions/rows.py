@@ -16,7 +16,7 @@ def _as_text(name: str, data_type) -> Column:
 
 
 def row_fingerprint(schema: StructType) -> Column:
-    """SHA-256 (hex) of an injective text encoding of the schema's columns.
+    """SHA-256 (32 bytes) of an injective text encoding of the schema's columns.
 
     Each value is written as its length in characters, a colon and its text, a null as
     ``-``; the casts to text keep every digit of a double and the microseconds of a
@@ -29,4 +29,4 @@ def row_fingerprint(schema: StructType) -> Column:
         text = _as_text(field.name, field.dataType)
         parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text),
                                 F.lit("-")))
-    return F.sha2(F.concat(*parts), 256)
+    return F.unhex(F.sha2(F.concat(*parts), 256))
