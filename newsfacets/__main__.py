@@ -3,9 +3,11 @@
     python -m newsfacets list
     python -m newsfacets run top_words_by_topic /data/news_tables --show 20
     python -m newsfacets run word_count_job /data/news_tables --write /shared/out/words
+    python -m newsfacets run news_per_topic /data/news_tables --checkpoint-dir /shared/ckpt
 
 The session comes from spark-submit or the environment (``SparkSession.builder``);
-``spark.checkpoint.dir`` must name a folder every executor can reach.
+``spark.checkpoint.dir`` must name a folder every executor can reach.  When the session
+names none, ``--checkpoint-dir`` supplies it.
 """
 
 from __future__ import annotations
@@ -27,6 +29,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding news_items, feedback_series, stop_words")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--write", help="also write the result as Parquet to this folder")
+    run.add_argument("--checkpoint-dir",
+                     help="shared folder for staged tables and checkpoints, used when the "
+                          "session sets no spark.checkpoint.dir")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(REPORTS):
@@ -34,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
     spark = SparkSession.builder.appName(f"newsfacets-{args.name}").getOrCreate()
+    if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
     result = REPORTS[args.name](spark, args.tables_dir)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
