@@ -26,7 +26,9 @@ from newsfacets.operators import volume as vol
 from newsfacets.operators.common import staged_tables_removed
 from newsfacets.session import run_dir
 from newsfacets.sources import item_table
-from newsfacets.sources.csv_io import read_news_csv, read_word_counts_csv, write_csv
+from newsfacets.sources.csv_io import (
+    read_feedback_files, read_news_csv, read_word_counts_csv, write_csv,
+)
 from newsfacets.sources.tables import NEWS_SCHEMA, read_feedback_series, read_news, read_stop_words
 
 
@@ -242,3 +244,15 @@ def feedback_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     typed = fb.typed_series(read_feedback_series(spark, tables_dir))
     return _write_parquet(typed, f"{out}/feedback", partition_by=["Platform", "Topic"]).select(
         "Platform", "Topic", "IDLink", "levels")
+
+
+@_removes_staged
+def feedback_files_ingest(spark: SparkSession, family_dir: str, out_dir: str | None = None
+                          ) -> DataFrame:
+    """Read a folder of ``{Platform}_{Topic}.csv`` feedback files (platform and topic from
+    each name) and write one typed table (Platform, Topic, IDLink, levels) partitioned by
+    Platform and Topic."""
+    out = _out(spark, "feedback_files_ingest", out_dir)
+    typed = fb.typed_series(read_feedback_files(spark, family_dir))
+    return _write_parquet(typed, f"{out}/feedback", partition_by=["Platform", "Topic"]).select(
+        "Platform", "Topic", "IDLink", "levels")

@@ -77,8 +77,9 @@ def read_feedback_files(spark: SparkSession, folder: str,
 
     Files are CSV with a header (IDLink, TS1..TS144) read with the declared schema; the
     platform and topic exist only in the file name, which each row keeps as FileName
-    (from the scan's file metadata).  With ``platforms`` / ``topics`` only those files
-    are listed, so unwanted files are never opened.
+    (from the scan's file metadata).  A member of the family may be a single file or, as
+    Spark writes it, a folder of that name holding part files.  With ``platforms`` /
+    ``topics`` only those members are listed, so unwanted files are never opened.
     """
     from newsfacets.sources.tables import FEEDBACK_VALUES_SCHEMA
 
@@ -91,4 +92,7 @@ def read_feedback_files(spark: SparkSession, folder: str,
         paths = [f"{base}/{p}_{t}.csv" for p in ps for t in ts]
     df = (spark.read.schema(FEEDBACK_VALUES_SCHEMA).options(**READ_OPTIONS)
           .option("header", "true").csv(paths))
-    return df.select(F.col("_metadata.file_name").alias("FileName"), *FEEDBACK_VALUES_SCHEMA.fieldNames())
+    # The family name is the last path segment shaped like {Platform}_{Topic}.csv: the
+    # file itself, or the folder around a part file.
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[^/]+\.csv)(/part-[^/]*)?$", 1)
+    return df.select(name.alias("FileName"), *FEEDBACK_VALUES_SCHEMA.fieldNames())
