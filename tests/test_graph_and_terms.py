@@ -146,17 +146,13 @@ def test_tfidf_top_terms_brute_force(spark, odd_dir):
     docs = defaultdict(list)
     for r in counts:
         docs[r["doc_no"]].append((r["tf"] * math.log(n_docs / df[r["term"]]), r["term"], r))
-    want = {}
-    for doc_no, items in docs.items():
+    # Rows tied on time and IDLink may take each other's document numbers between runs,
+    # so documents are compared as a multiset of (IDLink, rank, term, tf, weight).
+    want = Counter()
+    for items in docs.values():
         items.sort(key=lambda x: (-x[0], x[1]))
         for rank, (w, term, r) in enumerate(items[:5], start=1):
-            want[(doc_no, rank)] = (r["IDLink"], term, r["tf"], w)
-    got = bow_reports.tfidf_top_terms(spark, odd_dir).collect()
-    assert set((r["doc_no"], r["rank"]) for r in got) == set(want)
-    for r in got:
-        idlink, term, tf, w = want[(r["doc_no"], r["rank"])]
-        assert (r["IDLink"], r["tf"]) == (idlink, tf)
-        assert math.isclose(r["weight"], w, rel_tol=1e-9, abs_tol=1e-12)
-        if r["term"] != term:
-            # Only terms of equal weight may trade places.
-            assert math.isclose(r["weight"], w, rel_tol=1e-12)
+            want[(r["IDLink"], rank, term, r["tf"], round(w, 9))] += 1
+    got = Counter((r["IDLink"], r["rank"], r["term"], r["tf"], round(r["weight"], 9))
+                  for r in bow_reports.tfidf_top_terms(spark, odd_dir).collect())
+    assert got == want
