@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import numbered, spread, stack_columns, stage, top_k_per_group
+from newsfacets.operators.common import (
+    materialize_small, maybe_broadcast, numbered, spread, stack_columns, stage, top_k_per_group,
+)
 from newsfacets.sources.tables import TEXT_FIELDS
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Largest stop-word list (rows) broadcast to the token rows.
+BROADCAST_STOP_WORDS = 200_000
 
 
 def field_tokens(news: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
@@ -87,14 +91,17 @@ def trending_words(news: DataFrame, stop_words: DataFrame, k: int = 10, field: s
                    ) -> DataFrame:
     """The k most frequent words of ``field`` per Topic and publication day, stop words removed.
 
-    The stop-word list is a small dimension table; it is joined with a left anti join,
-    which Spark broadcasts when the list is small and shuffles otherwise.
+    The stop-word list is a dimension table: it is staged, counted and broadcast into a
+    left anti join when it holds at most ``BROADCAST_STOP_WORDS`` words, so the token
+    rows are filtered where they are produced and a frequent word never gathers in one
+    task; a larger list falls back to a shuffled join.
     """
     base = (news.where(F.col("PublishDate").isNotNull())
             .select("Topic", F.to_date("PublishDate").alias("day"), field))
     tokens = field_tokens(base, keep=["Topic", "day"], fields=[field])
-    stops = stop_words.select(F.col("word")).distinct()
-    counts = (tokens.join(stops, "word", "left_anti")
+    stops, small = materialize_small(stop_words.select(F.col("word")).distinct(),
+                                     BROADCAST_STOP_WORDS)
+    counts = (tokens.join(maybe_broadcast(stops, small), "word", "left_anti")
               .groupBy("Topic", "day", "word").agg(F.count(F.lit(1)).alias("count")))
     ranked = top_k_per_group(counts, ["Topic", "day"], [F.desc("count"), F.asc("word")], k)
     return ranked.select("Topic", "day", F.col("rank").cast("int").alias("rank"), "word", "count")
