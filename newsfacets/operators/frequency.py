@@ -21,6 +21,8 @@ from newsfacets.sources.tables import TEXT_FIELDS
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Largest stop-word list (rows) broadcast to the token rows.
 BROADCAST_STOP_WORDS = 200_000
+# Largest table of per-group totals (rows) broadcast to per-word rows.
+BROADCAST_GROUP_ROWS = 200_000
 
 
 def field_tokens(news: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
@@ -128,8 +130,12 @@ def frequent_words(news: DataFrame, support: float = 0.01,
         .withColumnRenamed("Topic", "topic")
     # One row per distinct word and group, read twice below: stored once.
     counts = stage(counts, "word_counts")
+    # One total per (field, topic): broadcast behind a size check, so the join never
+    # gathers a whole topic's vocabulary in one task.
     totals = counts.groupBy(F.col("field").alias("t_field"), F.col("topic").alias("t_topic")) \
         .agg(F.sum("count").alias("n_tokens"))
+    totals, small = materialize_small(totals, BROADCAST_GROUP_ROWS)
+    totals = maybe_broadcast(totals, small)
     joined = counts.join(totals, (counts.field == totals.t_field)
                          & counts.topic.eqNullSafe(totals.t_topic))
     return (joined.where(F.col("count") >= F.col("n_tokens") * F.lit(support))
