@@ -17,6 +17,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from newsfacets.operators.common import staged_tables_removed
 from newsfacets.plans.catalog import REPORTS
 
 
@@ -41,11 +42,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"newsfacets-{args.name}").getOrCreate()
     if args.checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
         spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
-    result = REPORTS[args.name](spark, args.tables_dir)
-    if args.write:
-        result.write.mode("overwrite").parquet(args.write)
-    if args.show:
-        result.show(args.show, truncate=False)
+    # The result is consumed inside the block, so the tables staged for it can go after.
+    with staged_tables_removed(spark):
+        result = REPORTS[args.name](spark, args.tables_dir)
+        if args.write:
+            result.write.mode("overwrite").parquet(args.write)
+        if args.show:
+            result.show(args.show, truncate=False)
     return 0
 
 
