@@ -88,3 +88,25 @@ def test_numbering_splits_a_group_of_copies(spark):
     parts = (spark.read.parquet(staged).where(F.col("v") == "same")
              .select("__pid").distinct().count())
     assert parts > 1
+
+
+def test_skew_join_random_tables(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.integers(0, 3))
+    side = st.lists(st.tuples(keys, st.sampled_from(["x", "y"])), max_size=25)
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(left=side, right=side, hot_rows=st.integers(1, 6))
+    def check(left, right, hot_rows):
+        l_df = spark.createDataFrame(left, "id long, lv string")
+        r_df = spark.createDataFrame(right, "id long, rv string")
+        want = _brute(l_df.toPandas(), r_df.toPandas(), ["id"]) if left and right else None
+        got = skew_join(l_df, r_df, ["id"], hot_rows=hot_rows).toPandas()
+        if want is None or want.empty:
+            assert got.empty
+        else:
+            assert_same_rows(got[list(want.columns)], want)
+
+    check()
