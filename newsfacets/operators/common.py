@@ -103,10 +103,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     reliable RDD checkpoint of an uncached plan computes it twice), and the stored table
     survives the loss of any executor.
     """
+    return df.sparkSession.read.parquet(staged_path(df, name))
+
+
+def staged_path(df: DataFrame, name: str) -> str:
+    """Like ``stage``, but gives the folder, for readers that need one (such as streams)."""
     path = run_dir(df.sparkSession, f"stage/{name}")
     df.write.mode("overwrite").parquet(path)
     _staged_paths().append(path)
-    return df.sparkSession.read.parquet(path)
+    return path
 
 
 _local = threading.local()

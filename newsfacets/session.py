@@ -13,27 +13,15 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, without a trailing slash."""
-    value = None
-    try:
-        value = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        value = None
-    if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder that every executor can reach"
-        )
-    return value.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` usable by pointing the context at the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
+    """The cluster's shared checkpoint folder, without a trailing slash.
+
+    Where none is named, a folder in the warehouse serves: like every table there, it can
+    be reached by all executors.
+    """
+    value = (spark.conf.get("spark.checkpoint.dir", None)
+             or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+             or spark.sparkContext.getCheckpointDir())
+    return (value or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints").rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str, stable_key: str | None = None) -> str:
