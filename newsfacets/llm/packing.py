@@ -29,69 +29,77 @@ from newsfacets.sources.tables import table_path
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose ids a Python worker remembers before it starts afresh.
-CACHE_WORDS = 1_000_000
+# Words whose ids a Python worker remembers.
+CACHE_WORDS = 700_000
+
+
+class _Places(dict):
+    """Numbers words in the order in which they are first looked up, and lists the new ones."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[bytes | None] = []
+
+    def __missing__(self, word: bytes | None) -> int:
+        self[word] = place = len(self)
+        self.new.append(word)
+        return place
 
 
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins words over white space.
 
-    Each distinct word is tokenised once and its ids remembered.
+    The ids of the first ``CACHE_WORDS`` distinct words, which hold nearly all common ones,
+    are remembered; those of later words only until their batch is done.
     """
 
     def __init__(self, definition: str, end_id: int = END_ID):
-        self.definition, self.end_id = definition, end_id
-        self._tokenizer = None
-
-    def _forget(self) -> None:
-        self._places = {None: 0}
-        self._flat, self._used = np.full(1 << 20, self.end_id, np.uint32), 1
-        self._ends = [0, 1]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Tokenise new words, many at a time with a special token after each to tell them apart."""
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self.definition)
-            self._marks = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items()}
+        self._places = _Places()
+        # All words' ids one after the other, and where each word's end.
+        self._ids, self._ends = np.full(1, end_id, np.uint32), np.array([0, 1])
+        self._places[None] = 0
+
+    def _encoded(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words, many words at a time with a special token after each to tell them apart."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        mark = next(iter(self._marks), None)
-        if mark is None or any(m in t for t in texts if "<" in t or "[" in t for m in self._marks.values()):
+        mark = next(iter(self._special), None)
+        every = " ".join(texts)
+        if mark is None or any(token in every for token in self._special.values()):
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            flat, ends = np.array([i for x in ids for i in x], np.uint32), np.cumsum([len(x) for x in ids])
-        else:
-            between = f" {self._marks[mark]} "
-            parts = [between.join(texts[k:k + 500]) + between for k in range(0, len(texts), 500)]
-            got = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            flat = np.concatenate([np.array(e.ids, np.uint32) for e in got])
-            marked = flat == mark
-            ends, flat = np.cumsum(~marked)[marked], flat[~marked]
-        while self._used + len(flat) > len(self._flat):
-            self._flat = np.concatenate([self._flat, np.empty_like(self._flat)])
-        self._flat[self._used:self._used + len(flat)] = flat
-        self._places.update(zip(words, range(len(self._places), len(self._places) + len(words))))
-        self._ends.extend((ends + self._used).tolist())
-        self._used += len(flat)
+            return np.array([i for x in ids for i in x], np.uint32), np.cumsum([len(x) for x in ids])
+        between = f" {self._special[mark]} "
+        parts = [between.join(texts[k:k + 500]) + between for k in range(0, len(texts), 500)]
+        ids = np.concatenate([np.array(e.ids, np.uint32)
+                              for e in self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)])
+        marked = ids == mark
+        return ids[~marked], np.cumsum(~marked)[marked]
 
     def ids(self, texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in order, each followed by ``end_id``, and where each text starts
+        """The ids of all texts in order, each followed by the end id, and where each text starts
         (one more entry than there are texts)."""
         words: list[bytes | None] = []
-        stops = []
+        stops = [0]
         for text in texts:
             words += (text or b"").split()
             words.append(None)
             stops.append(len(words))
-        distinct = set(words)
-        if self._tokenizer is None or len(self._places) + len(distinct) > CACHE_WORDS:
-            self._forget()
-        if new := list(distinct - self._places.keys()):
-            self._learn(new)
         place = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
-        ends = np.array(self._ends)
+        ids, ends = self._ids, self._ends
+        if new := self._places.new:
+            more, stop = self._encoded(new)
+            ids, ends = np.concatenate([ids, more]), np.concatenate([ends, stop + len(ids)])
+            if len(self._places) <= CACHE_WORDS:
+                self._ids, self._ends = ids, ends
+            else:
+                for word in new:
+                    del self._places[word]
+            self._places.new = []
         first, n = ends[place], ends[place + 1] - ends[place]
         total = np.concatenate([[0], np.cumsum(n)])
         at = np.repeat(first - total[:-1], n) + np.arange(total[-1])
-        return self._flat[at], total[np.array([0, *stops])]
+        return ids[at], total[np.array(stops)]
 
 
 def plan(counts: dict[int, int], size: int) -> np.ndarray:
