@@ -27,3 +27,8 @@ def hour_of(ts: Column) -> Column:
 def day_of(ts: Column) -> Column:
     """Calendar date."""
     return F.to_date(ts)
+
+
+def timestamp_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a timestamp without a zone, whatever the session's zone."""
+    return F.substring(ts.cast("string"), 1, 19)

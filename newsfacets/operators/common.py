@@ -52,11 +52,12 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 def pearson(x: Column, y: Column) -> Column:
     """Pearson correlation as an aggregate; null for fewer than two rows or a zero variance.
 
-    Built from population moments with ``try_divide`` so that a constant input gives null
-    instead of a division-by-zero error under ANSI mode.
+    A constant input is recognised by its range: its deviation, merged over partitions, may
+    come out slightly above zero.
     """
     denom = F.stddev_pop(x) * F.stddev_pop(y)
-    return F.when(F.count(F.lit(1)) >= 2, F.try_divide(F.covar_pop(x, y), F.when(denom > 0, denom)))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when((F.count(F.lit(1)) >= 2) & varies, F.try_divide(F.covar_pop(x, y), F.when(denom > 0, denom)))
 
 
 def numbered(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[Column],
@@ -176,7 +177,9 @@ def spread(df: DataFrame) -> DataFrame:
 
 # Rows of one join key that one task handles on each side before the key is split.
 HOT_KEY_ROWS = 1_000_000
-# Largest hot-key table (rows) that is broadcast; beyond it the plain join is used.
+# Pairs of one join key that one task builds before the key is split.
+HOT_KEY_PAIRS = 100_000_000
+# Largest hot-key table (rows) that is broadcast; a larger one is joined by a shuffle.
 BROADCAST_HOT_KEYS = 100_000
 
 
@@ -189,20 +192,18 @@ def _salt_of_row(parts: Column) -> Column:
 
 
 def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-              hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+              hot_rows: int = HOT_KEY_ROWS, hot_pairs: int = HOT_KEY_PAIRS) -> DataFrame:
     """Inner equi-join on ``keys`` (same names on both sides, nulls never match) that
     splits hot keys over many tasks instead of joining each one in a single task.
 
-    A key is hot when either side holds more than ``hot_rows`` rows of it; there are at
-    most (left rows + right rows) / hot_rows such keys, and that table is broadcast when
-    it holds at most ``BROADCAST_HOT_KEYS`` rows (else the plain join runs and adaptive
-    execution splits skewed partitions).  A hot key with nl left and nr right rows becomes
-    an sl x sr grid of buckets, sl = ceil(nl / hot_rows), sr = ceil(nr / hot_rows): each
-    left row takes one row of the grid and is repeated over its sr columns, each right
-    row takes one column and is repeated over its sl rows, so every matching pair meets
-    in exactly one bucket and each bucket pairs at most hot_rows x hot_rows rows.  Other
-    keys keep a single bucket.  The key counts are partial aggregations, so they shuffle
-    at most one row per key and task.
+    A key is hot when either side holds more than ``hot_rows`` rows of it, or both together
+    make more than ``hot_pairs`` pairs.  A hot key with nl left and nr right rows becomes an
+    sl x sr grid of buckets, sl = ceil(nl / part), sr = ceil(nr / part), where ``part`` is
+    ``hot_rows``, or the square root of ``hot_pairs`` for a key with too many pairs: each left
+    row takes one row of the grid and is repeated over its sr columns, each right row takes
+    one column and is repeated over its sl rows, so every matching pair meets in exactly one
+    bucket.  Other keys keep a single bucket.  The key counts are partial aggregations, so
+    they shuffle at most one row per key and task.
     """
     keys = list(keys)
     present = [F.col(k).isNotNull() for k in keys]
@@ -210,18 +211,17 @@ def skew_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     for c in present[1:]:
         cond = cond & c
 
-    def hot_side(df: DataFrame, name: str) -> DataFrame:
-        return (df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-                .where(F.col("__n") > hot_rows)
-                .select(*keys, F.ceil(F.col("__n") / hot_rows).cast("int").alias(name)))
-
-    hot = hot_side(left, "__sl").join(hot_side(right, "__sr"), keys, "full")
-    hot = hot.select(*keys, F.coalesce("__sl", F.lit(1)).alias("__sl"),
-                     F.coalesce("__sr", F.lit(1)).alias("__sr"))
-    hot, small = materialize_small(hot, BROADCAST_HOT_KEYS)
-    if not small:
-        return left.join(right, keys)
-    hot = F.broadcast(hot)
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.where(cond).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+    # A key missing on one side has no pairs, so only keys of both sides can be hot.
+    crowded = F.col("__nl").cast("double") * F.col("__nr") > hot_pairs
+    part = F.when(crowded, F.least(F.lit(hot_rows), F.lit(max(1, int(hot_pairs ** 0.5))))).otherwise(F.lit(hot_rows))
+    hot = (counted(left, "__nl").join(counted(right, "__nr"), keys)
+           .where(crowded | (F.col("__nl") > hot_rows) | (F.col("__nr") > hot_rows))
+           .select(*keys, F.ceil(F.col("__nl") / part).cast("int").alias("__sl"),
+                   F.ceil(F.col("__nr") / part).cast("int").alias("__sr")))
+    hot = maybe_broadcast(*materialize_small(hot, BROADCAST_HOT_KEYS))
 
     def buckets(n: Column) -> Column:
         return F.sequence(F.lit(0), F.coalesce(n, F.lit(1)) - 1)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.timeparts import hour_of, weekday_name, weekday_no
-from newsfacets.operators.common import stack_columns, top_k_per_group
+from newsfacets.operators.common import stack_columns, stage, top_k_per_group
 from newsfacets.sources.tables import PLATFORMS
 
 LOG_LIMITS = (0.0, 10.0)
@@ -113,13 +113,14 @@ def top_sources_by_popularity(news: DataFrame, k: int = 20, min_rows: int = 30)
     long = stack_columns(news.where(F.col("Source").isNotNull()), PLATFORMS, ["Source"],
                          "platform", "value").where(F.col("value") >= 0)
     per_source = (long.groupBy("platform", "Source")
-                  .agg(F.count(F.lit(1)).alias("n"),
-                       F.avg("value").alias("mean_popularity"),
-                       F.percentile(F.col("value"), 0.5).alias("median_popularity"))
+                  .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_popularity"))
                   .where(F.col("n") >= min_rows))
-    ranked = top_k_per_group(per_source, ["platform"],
-                             [F.desc("mean_popularity"), F.asc("Source")], k)
-    return ranked.select("platform", F.col("rank").cast("int").alias("rank"), "Source", "n",
+    ranked = stage(top_k_per_group(per_source, ["platform"],
+                                   [F.desc("mean_popularity"), F.asc("Source")], k), "top_sources")
+    # Only the listed outlets, k per platform, keep their values for an exact median.
+    medians = (long.join(F.broadcast(ranked.select("platform", "Source")), ["platform", "Source"])
+               .groupBy("platform", "Source").agg(F.percentile(F.col("value"), 0.5).alias("median_popularity")))
+    return ranked.join(medians, ["platform", "Source"]).select("platform", F.col("rank").cast("int").alias("rank"), "Source", "n",
                          "mean_popularity", "median_popularity")
 
 

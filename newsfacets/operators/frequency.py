@@ -13,16 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
+from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators.common import (
-    materialize_small, maybe_broadcast, numbered, spread, stack_columns, stage, top_k_per_group,
+    materialize_small, maybe_broadcast, numbered, spread, stack_columns, top_k_per_group,
 )
 from newsfacets.sources.tables import TEXT_FIELDS
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Largest stop-word list (rows) broadcast to the token rows.
 BROADCAST_STOP_WORDS = 200_000
-# Largest table of per-group totals (rows) broadcast to per-word rows.
-BROADCAST_GROUP_ROWS = 200_000
 
 
 def field_tokens(news: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = TEXT_FIELDS
@@ -49,7 +47,7 @@ def word_counts_by_scope(news: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -
     one scan and one shuffle.
     """
     base = news.select(
-        F.date_format("PublishDate", TIMESTAMP_FORMAT).alias("__ts"), "Topic", *fields)
+        timestamp_text(F.col("PublishDate")).alias("__ts"), "Topic", *fields)
     scopes = F.array(
         F.struct(F.lit("total").alias("scope"), F.lit(None).cast("string").alias("group_value")),
         F.struct(F.lit("timestamp").alias("scope"), F.col("__ts").alias("group_value")),
@@ -118,26 +116,18 @@ def approx_distinct_words(news: DataFrame, rsd: float = 0.01,
                  F.approx_count_distinct("word", rsd).cast("double").alias("distinct_est")))
 
 
-def frequent_words(news: DataFrame, support: float = 0.01,
+def frequent_words(news: DataFrame, support: float = 0.01, tracked: int = 10_000,
                    fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Words holding at least ``support`` of their (field, Topic) group's token occurrences.
 
-    Counting is one aggregation whose map-side stage keeps one entry per distinct word
-    and task, so memory is bounded by vocabulary, not by rows.  Counts are exact, which
-    is within any error bound the heavy-hitter report allows.
+    One pass: each group keeps a frequent-items sketch of ``tracked`` words, whose counts are
+    off by less than a thousandth of the group's occurrences, never below the true count.
     """
-    counts = word_counts(news.select("Topic", *fields), by=["Topic"], fields=fields) \
-        .withColumnRenamed("Topic", "topic")
-    # One row per distinct word and group, read twice below: stored once.
-    counts = stage(counts, "word_counts")
-    # One total per (field, topic): broadcast behind a size check, so the join never
-    # gathers a whole topic's vocabulary in one task.
-    totals = counts.groupBy(F.col("field").alias("t_field"), F.col("topic").alias("t_topic")) \
-        .agg(F.sum("count").alias("n_tokens"))
-    totals, small = materialize_small(totals, BROADCAST_GROUP_ROWS)
-    totals = maybe_broadcast(totals, small)
-    joined = counts.join(totals, (counts.field == totals.t_field)
-                         & counts.topic.eqNullSafe(totals.t_topic))
-    return (joined.where(F.col("count") >= F.col("n_tokens") * F.lit(support))
-            .select("field", "topic", "word", F.col("n_tokens").cast("long"),
-                    F.col("count").alias("count_est")))
+    tokens = field_tokens(news.select("Topic", *fields), keep=["Topic"], fields=fields)
+    most = int(1 / support) + 1
+    return (tokens.groupBy("field", F.col("Topic").alias("topic"))
+            .agg(F.count(F.lit(1)).alias("n_tokens"),
+                 F.expr(f"approx_top_k(word, {2 * most}, {tracked})").alias("top"))
+            .select("field", "topic", "n_tokens", F.inline("top"))
+            .where(F.col("count") >= F.col("n_tokens") * F.lit(support))
+            .select("field", "topic", F.col("item").alias("word"), "n_tokens", F.col("count").alias("count_est")))

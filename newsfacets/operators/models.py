@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA, KMeans
 from pyspark.ml.feature import (
-    CountVectorizer, CountVectorizerModel, IndexToString, Interaction, OneHotEncoder, StringIndexer,
+    CountVectorizerModel, HashingTF, IndexToString, Interaction, OneHotEncoder, StringIndexer,
     VectorAssembler,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -87,11 +87,14 @@ def regression_report(scored: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- headline sentiment
 
 
-def fit_headline_sentiment(train: DataFrame, min_df: int = 5):
-    """Ridge regression of SentimentHeadline on the headline's token counts (tokens seen in
-    at least ``min_df`` training headlines)."""
+# Places that a word's count is hashed to, whatever its frequency.
+WORD_FEATURES = 1 << 18
+
+
+def fit_headline_sentiment(train: DataFrame):
+    """Ridge regression of SentimentHeadline on the headline's token counts."""
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_FEATURES),
         LinearRegression(featuresCol="features", labelCol="SentimentHeadline", regParam=0.05,
                          elasticNetParam=0.0, maxIter=30),
     ]
@@ -118,12 +121,12 @@ def topic_rows(news: DataFrame, topics: list[str] = TOPICS) -> DataFrame:
             .select("IDLink", label.alias("topic"), tokens.alias("tokens")))
 
 
-def fit_topic_classifier(train: DataFrame, min_df: int = 2):
+def fit_topic_classifier(train: DataFrame):
     """Multinomial naive Bayes over token counts; predicted labels are topic names."""
     indexer = StringIndexer(inputCol="topic", outputCol="label").fit(train)
     stages = [
         indexer,
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=WORD_FEATURES),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
         IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels),
     ]
@@ -136,20 +139,21 @@ def fit_topic_classifier(train: DataFrame, min_df: int = 2):
 def fit_headline_topics(docs: DataFrame, vocabulary: list[str], k: int = 5, seed: int = 3):
     """LDA over document term counts restricted to ``vocabulary``; returns (vectorizer, lda)."""
     cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    counted = _with_terms(cv.transform(docs))
-    lda = LDA(k=k, maxIter=30, seed=seed, optimizer="online", featuresCol="features").fit(counted)
+    counted = stage(cv.transform(_with_terms(cv, docs)).select("features"), "topic_counts")
+    # Every pass takes the whole corpus.
+    lda = LDA(k=k, maxIter=15, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(counted)
     return cv, lda
 
 
-def _with_terms(counted: DataFrame) -> DataFrame:
+def _with_terms(cv, docs: DataFrame) -> DataFrame:
     """Documents holding at least one vocabulary term (others have no mixture)."""
-    return counted.where(F.array_max(vector_to_array(F.col("features"))) > 0)
+    return docs.where(F.arrays_overlap("terms", F.array(*map(F.lit, cv.vocabulary))))
 
 
 def topic_mixtures(cv, lda, docs: DataFrame) -> DataFrame:
     """doc_no, IDLink, the topic mixture and its most likely topic per document that holds
     at least one vocabulary term."""
-    out = lda.transform(_with_terms(cv.transform(docs)))
+    out = lda.transform(cv.transform(_with_terms(cv, docs)))
     mix = vector_to_array(F.col("topicDistribution"))
     return out.select("doc_no", "IDLink", mix.alias("mixture"),
                       (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("top_topic"))
@@ -177,25 +181,27 @@ def _assign(rows: DataFrame, centers: list[list[float]]) -> DataFrame:
     return rows.withColumn("cluster", best).withColumn("dist", F.array_min(arr))
 
 
-def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5, max_rounds: int = 100) -> DataFrame:
+def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
     """k-means of the curves to a fixed point: centroids equal the mean curve of their rows
     and every row sits with a nearest centroid.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run until the centroids stop
     moving.  Each round is one distributed pass whose result is k centroids (k x 144
     numbers), so nothing grows with the row count on the driver and no lineage builds up.
-    A cluster left empty is restarted at the row farthest from its centroid.  No
-    complete curve gives no rows.
+    A cluster left empty is restarted at the row farthest from its centroid, which lowers
+    the total distance, so the rounds end.  Fewer distinct curves than ``k`` make a cluster
+    each; no complete curve gives no rows.
     """
     rows = stage(rows.select("FileName", "IDLink", "curve"), "curves")
     if rows.isEmpty():
         return rows.select("FileName", "IDLink", F.lit(None).cast("int").alias("cluster"),
                            F.lit(None).cast("double").alias("dist"))
+    k = rows.select("curve").distinct().limit(k).count()
     vec = rows.select(array_to_vector("curve").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     dim = N_SLICES
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(rows, centers)
         stats = assigned.groupBy("cluster").agg(
             F.count(F.lit(1)).alias("n"), *[F.avg(F.col("curve")[i]).alias(f"m{i}") for i in range(dim)])
@@ -209,6 +215,6 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5, max_rounds: int =
                 new.append(list(map(float, far["curve"])))
         moved = max(abs(a - b) for c_old, c_new in zip(centers, new) for a, b in zip(c_old, c_new))
         centers = new
-        if moved <= 1e-12 and len(found) == k:
+        if moved <= 1e-12:
             break
     return _assign(rows, centers).select("FileName", "IDLink", "cluster", "dist")

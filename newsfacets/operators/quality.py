@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators.volume import WINDOW_FIRST_DAY, WINDOW_LAST_DAY
 from newsfacets.sources.tables import NEWS_COLUMNS, PLATFORMS, TOPICS
 
@@ -106,7 +107,7 @@ def column_profile(news: DataFrame) -> DataFrame:
     def as_text(c: str, suffix: str):
         col = F.col(f"{c}__{suffix}")
         if c == "PublishDate":
-            return F.date_format(col, "yyyy-MM-dd HH:mm:ss")
+            return timestamp_text(col)
         return col.cast("string")
 
     entries = F.array(*[

@@ -23,7 +23,7 @@ from newsfacets.operators import frequency as fq
 from newsfacets.operators import quality
 from newsfacets.operators import sentiment as sent
 from newsfacets.operators import volume as vol
-from newsfacets.operators.common import staged_tables_removed
+from newsfacets.operators.common import stage, staged_tables_removed
 from newsfacets.session import run_dir
 from newsfacets.sources import item_table
 from newsfacets.sources.csv_io import (
@@ -142,14 +142,14 @@ def cooccurrence_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Co-occurrence matrix of each topic's k most frequent words, per topic and field.
 
     The long cells table is stored as Parquet; the labelled matrices are written as CSV,
-    one partition folder per field and topic, rows in rank order and columns c1..ck in
-    the same rank order (the row label column ``word`` names the column of equal rank).
+    one partition folder with one file per field and topic: a heading row with the words in
+    rank order, then one row per word in the same order, labelled with the word.
     """
     out = _out(spark, "cooccurrence_job", out_dir)
     cells = _write_parquet(co.cooccurrence_matrix(read_news(spark, tables_dir), k=k), f"{out}/cells")
-    wide = co.matrix_wide(cells, k=k)
-    write_csv(wide.repartition("field", "topic").sortWithinPartitions("field", "topic", "rank"),
-              f"{out}/matrices", partition_by=["field", "topic"])
+    labelled = co.labelled_matrix(cells, k=k)
+    write_csv(labelled.repartition("field", "topic").sortWithinPartitions("field", "topic", "rank").drop("rank"),
+              f"{out}/matrices", header=False, partition_by=["field", "topic"])
     return cells.select("field", "topic", "row_rank", "col_rank", "row_word", "col_word", "count")
 
 
@@ -188,7 +188,7 @@ def bow_dataset_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = _out(spark, "bow_dataset_job", out_dir)
     pattern = bow.stop_pattern_from(read_stop_words(spark, tables_dir))
     docs = bow.documents(read_news(spark, tables_dir), pattern, topic=topic)
-    counts = bow.term_counts(docs)
+    counts = stage(bow.term_counts(docs), "term_counts")
     vocab, _ = bow.materialize_small(bow.frequent_terms(docs, counts), bow.BROADCAST_TERMS_ROWS)
     feats = _write_parquet(bow.features(docs, counts, vocab), f"{out}/features")
     terms = [r["term"] for r in vocab.orderBy("term").select("term").collect()]

@@ -25,11 +25,6 @@ _PEARSON_SQL = ("CASE WHEN count(*) >= 2 AND stddev_pop({x}) * stddev_pop({y}) >
                 "THEN covar_pop({x}, {y}) / (stddev_pop({x}) * stddev_pop({y})) END")
 
 
-def topic_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sum and mean of title and headline sentiment per topic, scores pooled."""
-    return sent.topic_sentiment(read_news(spark, tables_dir))
-
-
 TOPIC_SENTIMENT_SQL = """
 SELECT Topic,
   coalesce(sum(SentimentTitle), 0) + coalesce(sum(SentimentHeadline), 0) AS Total_Sum_Sentiment,

@@ -41,24 +41,9 @@ FROM g
 """
 
 
-def news_dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per distinct news row."""
-    return quality.dedup(read_news(spark, tables_dir))
-
-
 NEWS_DEDUP_SQL = f"SELECT DISTINCT {_ALL} FROM news_items"
 
 
-def news_merged_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per identifier with the highest final popularity seen per platform."""
-    return quality.merge_items(read_news(spark, tables_dir))
-
-
-def news_failed_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per news row and failed validation check."""
-    return quality.failed_checks(read_news(spark, tables_dir))
-
-
 NEWS_INVALID_ROWS_SQL = """
 WITH c AS (
   SELECT IDLink, 'PublishDate null' AS check_name, PublishDate IS NULL AS failed FROM news_items

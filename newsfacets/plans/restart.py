@@ -2,7 +2,7 @@
 
 Each analysis writes into its own folder and, only after all its outputs are committed,
 a small done-marker table.  A rerun with the same output folder skips analyses whose
-marker exists, so finished outputs are neither redone nor duplicated; an analysis that
+marker exists for the same input files, so finished outputs are neither redone nor duplicated; an analysis that
 stopped half way has no marker and runs again, overwriting its partial outputs.
 """
 
@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfacets.plans import jobs
-from newsfacets.session import run_dir
+from newsfacets.session import files_under, run_dir
+from newsfacets.sources.tables import table_path
+
+INPUTS = ("news_items", "feedback_series", "stop_words")
 
 # The analyses in run order: name, job, and the folder (under the job's output) holding
 # its main table.
@@ -46,9 +49,12 @@ def run_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     'skipped' in this call), output folder and the row count of its main table."""
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     base = out_dir.rstrip("/") if out_dir else run_dir(spark, "analysis_restart", stable_key=key)
+    # A changed input file is another input: its analyses run again.
+    files = [f for table in INPUTS for f in files_under(spark, table_path(tables_dir, table))]
+    inputs = hashlib.sha1(repr(files).encode()).hexdigest()[:16]
     status = []
     for name, job, main in analyses if analyses is not None else ANALYSES:
-        marker = f"{base}/_done/{name}"
+        marker = f"{base}/_done/{name}-{inputs}"
         if _done(spark, marker):
             status.append((name, "skipped", f"{base}/{name}/{main}"))
             continue

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.functions.text import clean_text
 from newsfacets.operators import cooccurrence as co
 from newsfacets.operators import frequency as fq
@@ -74,7 +75,7 @@ SELECT field, word, count(*) AS count FROM tokens GROUP BY ALL
 def word_counts_by_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per field and whole publication timestamp (as yyyy-MM-dd HH:mm:ss text)."""
     news = read_news(spark, tables_dir).select(
-        F.date_format("PublishDate", fq.TIMESTAMP_FORMAT).alias("date"), *TEXT_FIELDS)
+        timestamp_text(F.col("PublishDate")).alias("date"), *TEXT_FIELDS)
     return fq.word_counts(news, by=["date"]).select("field", "date", "word", "count")
 
 

@@ -33,3 +33,27 @@ def run_dir(spark: SparkSession, name: str, stable_key: str | None = None) -> st
     """
     leaf = stable_key if stable_key is not None else uuid.uuid4().hex
     return f"{shared_dir(spark)}/newsfacets/{name}/{leaf}"
+
+
+def committed_numbers(spark: SparkSession, path: str, name: str) -> list[int]:
+    """The numbers N of the sub-folders ``name=N`` whose write has committed (``_SUCCESS``)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    folders = [(status.getPath(), status.getPath().getName().partition("=")) for status in fs.listStatus(root)]
+    return [int(number) for folder, (key, _, number) in folders
+            if key == name and number.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))]
+
+
+def files_under(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and modification time of the file ``path``, or of every file in that folder."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted((s.getPath().toString(), s.getLen(), s.getModificationTime()) for s in fs.listStatus(root))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(root).isDirectory()

@@ -55,8 +55,8 @@ def write_csv(df: DataFrame, path: str, header: bool = True, partition_by: list[
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read CSV written by ``write_csv`` with a declared schema (no inference)."""
-    return (spark.read.schema(schema).options(**READ_OPTIONS)
+    """Read CSV with a declared schema (no inference), which a header must agree with."""
+    return (spark.read.schema(schema).options(**READ_OPTIONS).option("enforceSchema", str(not header).lower())
             .option("header", str(header).lower()).csv(path))
 
 
@@ -75,14 +75,13 @@ def read_feedback_files(spark: SparkSession, folder: str,
                         topics: list[str] | None = None) -> DataFrame:
     """The feedback file family ``{Platform}_{Topic}.csv`` as one table.
 
-    Files are CSV with a header (IDLink, TS1..TS144) read with the declared schema; the
+    Files are CSV with a header: IDLink and as many slices TS1, TS2, ... as the files have.
+    They hold numbers only, so a large file is read in splits.  The
     platform and topic exist only in the file name, which each row keeps as FileName
     (from the scan's file metadata).  A member of the family may be a single file or, as
     Spark writes it, a folder of that name holding part files.  With ``platforms`` /
     ``topics`` only those members are listed, so unwanted files are never opened.
     """
-    from newsfacets.sources.tables import FEEDBACK_VALUES_SCHEMA
-
     base = folder.rstrip("/")
     if platforms is None and topics is None:
         paths = [f"{base}/*_*.csv"]
@@ -90,9 +89,11 @@ def read_feedback_files(spark: SparkSession, folder: str,
         ps = platforms or ["*"]
         ts = topics or ["*"]
         paths = [f"{base}/{p}_{t}.csv" for p in ps for t in ts]
-    df = (spark.read.schema(FEEDBACK_VALUES_SCHEMA).options(**READ_OPTIONS)
-          .option("header", "true").csv(paths))
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", "false").option("header", "true")
+    columns = reader.csv(paths).columns
+    df = (reader.schema(T.StructType([T.StructField(c, T.LongType()) for c in columns]))
+          .option("enforceSchema", "false").csv(paths))
     # The family name is the last path segment shaped like {Platform}_{Topic}.csv: the
     # file itself, or the folder around a part file.
     name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[^/]+\.csv)(/part-[^/]*)?$", 1)
-    return df.select(name.alias("FileName"), *FEEDBACK_VALUES_SCHEMA.fieldNames())
+    return df.select(name.alias("FileName"), *columns)

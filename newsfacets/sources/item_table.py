@@ -10,22 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsfacets.session import committed_numbers
+
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
     """Highest committed version number (optionally below ``below``), or None."""
-    try:
-        versions = spark.read.parquet(path).select("version").distinct()
-    except AnalysisException:
-        return None
-    if below is not None:
-        versions = versions.where(F.col("version") < below)
-    row = versions.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+    return max((v for v in committed_numbers(spark, path, "version") if below is None or v < below), default=None)
 
 
 def read_version(spark: SparkSession, path: str, version: int, schema: T.StructType) -> DataFrame:

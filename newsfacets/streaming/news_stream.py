@@ -18,29 +18,32 @@ from newsfacets.operators import feedback as fb
 from newsfacets.operators.frequency import field_tokens
 from newsfacets.operators.quality import merge_items
 from newsfacets.operators.volume import WINDOW_FIRST_DAY, WINDOW_LAST_DAY
-from newsfacets.sources.tables import FEEDBACK_SCHEMA, NEWS_COLUMNS, NEWS_SCHEMA, PLATFORMS
+from newsfacets.session import is_folder
+from newsfacets.sources.tables import FEEDBACK_SCHEMA, NEWS_COLUMNS, NEWS_SCHEMA, PLATFORMS, table_path
 from newsfacets.streaming.sinks import UpdateLog, run_append_files, run_update_log
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str = "*.parquet",
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files of a table: a folder of part files, or one file.
+
+    Without ``max_files_per_trigger`` a batch takes all files that are there."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def news_stream(spark: SparkSession, folder: str, file_glob: str = "news_items.parquet",
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """News items as a stream (one file per micro-batch by default)."""
-    return read_stream(spark, folder, NEWS_SCHEMA, file_glob, max_files_per_trigger)
+def news_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The news items table as a stream."""
+    return read_stream(spark, table_path(tables_dir, "news_items"), NEWS_SCHEMA, max_files_per_trigger)
 
 
-def feedback_stream(spark: SparkSession, folder: str, file_glob: str = "feedback_series.parquet",
-                    max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Feedback series as a stream."""
-    return read_stream(spark, folder, FEEDBACK_SCHEMA, file_glob, max_files_per_trigger)
+def feedback_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The feedback table as a stream."""
+    return read_stream(spark, table_path(tables_dir, "feedback_series"), FEEDBACK_SCHEMA, max_files_per_trigger)
 
 
 def dedup_news(news: DataFrame, table: str, checkpoint: str) -> DataFrame:

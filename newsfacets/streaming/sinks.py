@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from newsfacets.session import committed_numbers
+
 
 class UpdateLog:
     """A keyed table kept as one folder of changed rows per micro-batch, compacted into a
@@ -36,22 +38,8 @@ class UpdateLog:
 
     def _snapshot_upto(self, spark: SparkSession, below: int | None = None) -> int | None:
         """The highest batch id covered by a complete snapshot (at most ``below``)."""
-        jvm = spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.snapshots)
-        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
-            return None
-        best = None
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if not name.startswith("upto=") or not name[5:].isdigit():
-                continue
-            upto = int(name[5:])
-            if below is not None and upto > below or best is not None and upto <= best:
-                continue
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                best = upto
-        return best
+        return max((n for n in committed_numbers(spark, self.snapshots, "upto") if below is None or n <= below),
+                   default=None)
 
     def _rows(self, spark: SparkSession, upto: int | None = None) -> DataFrame | None:
         """Key, values and batch_id of the newest snapshot (at batch_id = what it covers)

@@ -38,7 +38,7 @@ def test_streams_match_batch_after_restart(spark, data_root):
     state = os.path.join(work, "state")
 
     def run_all():
-        stream = lambda: ns.news_stream(spark, src, file_glob="batch_*.parquet", max_files_per_trigger=1)
+        stream = lambda: ns.read_stream(spark, src, NEWS_SCHEMA, max_files_per_trigger=1)
         return {
             "dedup": ns.dedup_news(stream(), f"{state}/dedup/t", f"{state}/dedup/c"),
             "words": ns.word_counts_by_topic(stream(), f"{state}/words/t", f"{state}/words/c"),
