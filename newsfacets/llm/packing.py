@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers.
-CACHE_WORDS = 700_000
+CACHE_WORDS = 500_000
 
 
 class _Places(dict):
