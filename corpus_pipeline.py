@@ -40,7 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of each document goes among the training sequences."""
-    return pack_documents(docs, read_tokenizer())
+    # The workers still hold memory of the stages before, so they remember fewer words.
+    return pack_documents(docs, read_tokenizer(), cache_words=150_000)
 
 
 STAGES = [

@@ -117,10 +117,10 @@ def _other_texts(located: DataFrame, groups: DataFrame, digest: Callable[[Column
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` (read from Parquet files) that ``exact_duplicates`` keeps."""
     dropped = stage(exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-                    .select(F.col("file").alias("__file"), F.col("place").alias("__place")), "dropped")
+                    .select("file", "place"), "dropped")
     file, place = FILE_PLACE
-    return (docs.select("*", F.xxhash64(file).alias("__file"), F.col(place).alias("__place"))
-            .join(dropped, ["__file", "__place"], "left_anti").drop("__file", "__place"))
+    return (docs.select(F.struct("*").alias("row"), F.xxhash64(file).alias("file"), F.col(place).alias("place"))
+            .join(dropped, ["file", "place"], "left_anti").select("row.*"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -160,8 +160,8 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 def recognised(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose language can be told: those with a letter in their text."""
     model = fit_languages(docs)
-    return (docs.withColumn("__lang", language(model, F.col("text"))["lang"])
-            .where(F.col("__lang") != UNDETERMINED).drop("__lang"))
+    return (docs.select(F.struct("*").alias("row"), language(model, F.col("text"))["lang"].alias("lang"))
+            .where(F.col("lang") != UNDETERMINED).select("row.*"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -57,24 +57,25 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     spans = (later.withColumn("new", F.coalesce(F.col("start") > before + 1, F.lit(True)).cast("int"))
              .withColumn("span", F.sum("new").over(by_start.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy("file", "place", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-             .groupBy(F.col("file").alias("__file"), F.col("place").alias("__place"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("__spans")))
+             .groupBy("file", "place")
+             .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
     spans, small = materialize_small(spans, BROADCAST_ROWS)
-    lines = F.col("__lines")
+    lines = F.col("lines")
     # The text between one removed span and the next, then what follows the last.
     kept = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("__spans")),
-        lambda i: F.slice(lines, F.coalesce(F.get("__spans", i - 1)["end"] + 2, F.lit(1)),
-                          F.coalesce(F.get("__spans", i)["start"], F.size(lines))
-                          - F.coalesce(F.get("__spans", i - 1)["end"] + 1, F.lit(0)))))
-    removed = F.aggregate("__spans", F.lit(0), lambda n, s: n + s["end"] - s["start"] + 1)
+        F.sequence(F.lit(0), F.size("spans")),
+        lambda i: F.slice(lines, F.coalesce(F.get("spans", i - 1)["end"] + 2, F.lit(1)),
+                          F.coalesce(F.get("spans", i)["start"], F.size(lines))
+                          - F.coalesce(F.get("spans", i - 1)["end"] + 1, F.lit(0)))))
+    removed = F.aggregate("spans", F.lit(0), lambda n, s: n + s["end"] - s["start"] + 1)
+    text = F.col("row")[text_col]
     own_columns = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    return (docs.select(*own_columns, F.xxhash64("_metadata.file_path").alias("__file"),
-                        F.col("_metadata.row_index").alias("__place"))
-            .join(maybe_broadcast(spans, small), ["__file", "__place"], "left")
-            .withColumn("__lines", F.split(F.col(text_col), "\n"))
-            .withColumn(text_col, F.when(F.col("__spans").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
-            .select(*own_columns, F.when(lines.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
+    return (docs.select(F.struct(*own_columns).alias("row"), F.xxhash64("_metadata.file_path").alias("file"),
+                        F.col("_metadata.row_index").alias("place"), F.split(F.col(text_col), "\n").alias("lines"))
+            .join(maybe_broadcast(spans, small), ["file", "place"], "left")
+            .withColumn("row", F.col("row").withField(text_col, F.when(F.col("spans").isNull(), text)
+                                                      .otherwise(F.array_join(kept, "\n"))))
+            .select("row.*", F.when(lines.isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
                     F.coalesce(removed, F.lit(0)).alias("n_removed")))
 
 

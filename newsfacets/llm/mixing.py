@@ -104,36 +104,32 @@ def mixture_plan(rows: DataFrame, weights: tuple[int, ...] = WEIGHTS, ratio: flo
 
 def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0,
           **plan: object) -> DataFrame:
-    """Every row of ``docs`` with ``__size``, ``__source_size``, ``__target`` and ``__copies`` (how often the mix
-    takes it), by ``mixture_plan(**plan)``.
+    """Every row of ``docs`` as the struct ``row``, with its ``size``, ``source_size``, ``target`` and ``copies`` (how
+    often the mix takes it), by ``mixture_plan(**plan)``.
 
     A null source is a source of its own, after all others; a null or empty text has no
     words and is taken as often as the whole copies of its source.  Rows that repeat an id
     and a text are drawn together.  A table without rows gives none.
     """
-    rows = docs.withColumns({"__size": n_words(F.col(text_col)), "__doc": F.col(id_col).cast("long")})
-    sizes = stage(rows.select(F.col("__doc").alias("doc"), F.col(source_col).alias("source"), F.col("__size").alias("size")),
-                  "sizes")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("doc"), F.col(source_col).alias("from"),
+                       n_words(F.col(text_col)).alias("size"))
+    sizes = stage(rows.select("doc", F.col("from").alias("source"), "size"), "sizes")
     sources, small = materialize_small(mixture_plan(sizes, seed=seed, **plan), BROADCAST_SOURCES)
-    sources = sources.select(*[F.col(c).alias(f"__{c}") for c in sources.columns])
-    rank = _rank(F.col("__doc"), F.col("__size"), F.col("__inclusion"), seed)
-    drawn = (F.col("__size") > 0) & (F.col("__inclusion") > 0) & (
-        F.coalesce(rank < F.col("__below"), F.lit(False)) | F.coalesce(rank <= F.col("__upto"), F.lit(False))
-        | F.coalesce(rank == F.col("__last"), F.lit(False)))
-    return (rows.join(maybe_broadcast(sources, small), F.col(source_col).eqNullSafe(F.col("__source")))
-            .withColumn("__copies", (F.col("__whole") + drawn.cast("int")).cast("int"))
-            .drop("__doc", "__source", "__whole", "__inclusion", "__below", "__upto", "__last"))
+    rank = _rank(F.col("doc"), F.col("size"), F.col("inclusion"), seed)
+    chosen = [rank < F.col("below"), rank <= F.col("upto"), rank == F.col("last")]
+    drawn = (F.col("size") > 0) & (F.col("inclusion") > 0) & F.exists(F.array(*chosen), lambda c: F.coalesce(c, F.lit(False)))
+    return (rows.join(maybe_broadcast(sources, small), F.col("from").eqNullSafe(F.col("source")))
+            .select("row", "size", "source_size", "target", (F.col("whole") + drawn.cast("int")).cast("int").alias("copies")))
 
 
 def mixture(docs: DataFrame, **options: object) -> DataFrame:
     """The documents of the mix, each row as often as it is taken."""
-    return (mixed(docs, **options).select(*docs.columns, F.explode(F.array_repeat(F.lit(1), F.col("__copies"))).alias("__one"))
-            .drop("__one"))
+    return (mixed(docs, **options).select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies"))).alias("one"))
+            .select("row.*"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document of the documents table go into a mix of its sources."""
     docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text", "source")
-    return mixed(docs).select("doc_id", F.col("__size").alias("size"), F.col("__source_size").alias("source_size"),
-                              F.col("__target").alias("target"), (F.col("__size") * F.col("__copies")).alias("taken"),
-                              "source")
+    return mixed(docs).select("row.doc_id", "size", "source_size", "target",
+                              (F.col("size") * F.col("copies")).alias("taken"), "row.source")

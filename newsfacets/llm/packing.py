@@ -30,7 +30,7 @@ SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 700_000
 
 
 class _Places(dict):
@@ -49,11 +49,12 @@ class _Places(dict):
 class WordTokenizer:
     """Token ids of whole texts by a tokenizer that never joins words over white space.
 
-    The ids of the first ``CACHE_WORDS`` distinct words, which hold nearly all common ones,
+    The ids of the first ``cache_words`` distinct words, which hold nearly all common ones,
     are remembered; those of later words only until their batch is done.
     """
 
-    def __init__(self, definition: str, end_id: int = END_ID):
+    def __init__(self, definition: str, end_id: int = END_ID, cache_words: int = CACHE_WORDS):
+        self._cache_words = cache_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self._places = _Places()
@@ -90,7 +91,7 @@ class WordTokenizer:
         if new := self._places.new:
             more, stop = self._encoded(new)
             ids, ends = np.concatenate([ids, more]), np.concatenate([ends, stop + len(ids)])
-            if len(self._places) <= CACHE_WORDS:
+            if len(self._places) <= self._cache_words:
                 self._ids, self._ends = ids, ends
             else:
                 for word in new:
@@ -146,7 +147,7 @@ def plan(counts: dict[int, int], size: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
-                   text_col: str = "text", keep_ids: bool = False) -> DataFrame:
+                   text_col: str = "text", keep_ids: bool = False, cache_words: int = CACHE_WORDS) -> DataFrame:
     """Pack every row of ``docs`` into sequences of at most ``size`` tokens.
 
     ``tokenizer`` is the JSON definition of a tokenizer.  A document is the ids of its text
@@ -154,7 +155,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     row per piece: ``id_col``, ``piece`` from 0, ``start`` in the document, ``length``,
     ``ids_crc32`` over the little-endian unsigned 32-bit ids, ``sequence_id`` and ``offset``;
     with ``keep_ids`` also ``ids``, the tokens.  Repeated rows are packed as often as they
-    come; a table without rows gives none.  Other columns are ignored.
+    come; a table without rows gives none.  Other columns are ignored.  ``cache_words`` bounds
+    the words that each Python worker remembers, at some 170 bytes each.
     """
     spark = docs.sparkSession
     # A Python worker keeps a broadcast value from task to task, and with it the tokenizer
@@ -163,7 +165,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = shared.value
-        words = kept.get("words") or WordTokenizer(kept["definition"])
+        words = kept.get("words") or WordTokenizer(kept["definition"], cache_words=cache_words)
         kept["words"] = words
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:

@@ -41,9 +41,12 @@ def chunked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, starts = text_bytes(texts)
     chunks = np.maximum(1, -(-np.diff(starts) // (CHUNK * STEP)))
     first = np.concatenate([[0], np.cumsum(chunks)])
-    padded = np.zeros(first[-1] * CHUNK * STEP + WIDTH, np.uint8)
-    padded[np.arange(len(data)) + np.repeat(first[:-1] * CHUNK * STEP - starts[:-1], np.diff(starts))] = data
-    return padded, np.arange(first[-1] * CHUNK) * STEP, first
+    # Zeros follow each text, so its last filters see nothing of the next one.
+    begin = first * CHUNK * STEP + np.arange(len(first)) * WIDTH
+    padded = np.zeros(begin[-1], np.uint8)
+    padded[np.arange(len(data)) + np.repeat(begin[:-1] - starts[:-1], np.diff(starts))] = data
+    gap = np.repeat(np.arange(len(chunks)) * WIDTH, chunks * CHUNK)
+    return padded, np.arange(first[-1] * CHUNK) * STEP + gap, first
 
 
 class ByteNetwork:
@@ -84,7 +87,7 @@ class ByteNetwork:
         p = 1 / (1 + np.exp(-np.clip(mean @ self.params[1] + self.params[2], -30, 30)))
         slope = (p - good) * weight / weight.sum()
         back = np.repeat(slope / n, n)[:, None] * self.params[1] * (best > 0)
-        at = (np.arange(len(best))[:, None] * CHUNK + where) * STEP
+        at = places[np.arange(len(best))[:, None] * CHUNK + where]
         table = np.zeros_like(self.params[0])
         column = np.broadcast_to(np.arange(FILTERS), at.shape)
         for k in range(WIDTH):
