@@ -26,6 +26,8 @@ FAMILIES = {
     "slavic": "be bg bs cs hr mk pl ru sk sl sr uk",
 }
 FEATURES = 2048
+# Texts whose features are held at once.
+RUN_TEXTS = 500
 # Labelled documents of each language that the machines are fitted on.
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
@@ -121,10 +123,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = features(batch.column("text"))
-            ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * FEATURES)
-            yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.ListArray.from_arrays(ends, pa.array(x.ravel()))],
-                                             names=["lang", "x"])
+            for at in range(0, batch.num_rows, RUN_TEXTS):
+                part = batch.slice(at, RUN_TEXTS)
+                x = features(part.column("text"))
+                ends = pa.array(np.arange(len(x) + 1, dtype=np.int32) * FEATURES)
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.ListArray.from_arrays(ends, pa.array(x.ravel()))],
+                                                 names=["lang", "x"])
 
     sample = drawn.mapInArrow(featured, "lang string, x array<float>").toArrow()
     if not sample.num_rows:  # a few copies of one text may all hash above the share
@@ -146,7 +150,8 @@ def language(model: LanguageModel | None, text: Column) -> Column:
     @F.arrow_udf("struct<lang string, score double>")
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for part in texts:
-            lang, score = model.predict(part)
+            runs = [model.predict(part.slice(at, RUN_TEXTS)) for at in range(0, max(len(part), 1), RUN_TEXTS)]
+            lang, score = map(np.concatenate, zip(*runs))
             yield pa.StructArray.from_arrays([pa.array(lang, pa.string()), pa.array(score, pa.float64())], ["lang", "score"])
 
     return F.when(has_letter(text), predict(text)).otherwise(nothing)
