@@ -150,11 +150,17 @@ def _links(classes: DataFrame, books: list[np.ndarray], visits: int, threshold:
     def candidates(table: pa.Table) -> list[np.ndarray] | None:
         unit, home = list_rows(table.column("unit"), np.float32), table.column("home").to_numpy() > 0
         row, side = table.column("row").to_numpy(), table.column("side").to_numpy()
-        if not home.any():
+        at = np.flatnonzero(home)
+        if not len(at):
             return None
+        near = unit[at] @ unit.T >= margin
+        near[np.arange(len(at)), at] = False
+        # Most rows of a cell are close to none, so the links are worked out among the others only.
+        some = near.any(0)
+        some[at] |= near.any(1)
+        row, side, inside = row[some], side[some], home[some]
         close = np.zeros((len(row), len(row)), bool)
-        close[home] = (unit[home] @ unit.T >= margin) & ((side[home][:, None] != side) | (side[home][:, None] == 2))
-        np.fill_diagonal(close, False)
+        close[inside] = near[some[at]][:, some] & ((side[inside][:, None] != side) | (side[inside][:, None] == 2))
         return list(spanning(row, close)) if close.any() else None
 
     def exact(table: pa.Table) -> list[np.ndarray] | None:
