@@ -40,3 +40,9 @@ def mean_first_slices(n_slices: int, columns: list[str] | None = None) -> Column
     for name in cols[1:n_slices]:
         total = total + sentinel_as_zero(F.col(name))
     return total / F.lit(float(n_slices))
+
+
+def mean_of_levels(levels: Column, n_slices: Column) -> Column:
+    """``mean_first_slices`` for an array of levels: the sum of its first ``n_slices`` over their number."""
+    total = F.aggregate(F.slice(levels, F.lit(1), n_slices), F.lit(0).cast("long"), lambda s, x: s + sentinel_as_zero(x))
+    return total / n_slices.cast("double")

@@ -12,7 +12,7 @@ run inside whole-stage code generation with no Python in the task.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,3 +104,20 @@ def normalize_headline(c: Column, stop_pattern: str | None) -> Column:
 def bow_terms(normalized: Column, min_len: int = 4) -> Column:
     """Terms of a normalised text: white-space split, keeping terms of ``min_len``+ characters."""
     return F.filter(F.split(normalized, TERM_SPLIT_PATTERN), lambda t: F.length(t) >= min_len)
+
+
+def delete_punctuation(c: Column) -> Column:
+    """ASCII punctuation deleted, leaving no space."""
+    return F.regexp_replace(c, PUNCT_PATTERN, "")
+
+
+def squeeze_space(c: Column) -> Column:
+    """Each run of ASCII white space as one space, without trimming."""
+    return F.regexp_replace(c, SPACE_PATTERN, " ")
+
+
+def apply_steps(c: Column, steps: Iterable[Callable[[Column], Column]]) -> Column:
+    """``c`` after the given text steps in order; a step is any function from Column to Column."""
+    for step in steps:
+        c = step(c)
+    return c

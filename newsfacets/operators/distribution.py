@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsfacets.functions.text import word_tokens
 from newsfacets.functions.timeparts import hour_of, weekday_name, weekday_no
-from newsfacets.operators.common import stack_columns, stage, top_k_per_group
+from newsfacets.operators.common import (
+    materialize_small, maybe_broadcast, spread, stack_columns, stage, top_k_per_group,
+)
 from newsfacets.sources.tables import PLATFORMS
 
 LOG_LIMITS = (0.0, 10.0)
 FENCE = 1.5
+# Largest table of topic means (rows) broadcast to the word means.
+BROADCAST_TOPICS = 200_000
 
 
 def positive_popularity_long(news: DataFrame) -> DataFrame:
@@ -158,3 +163,26 @@ def approx_popularity_quantiles(news: DataFrame, accuracy: int = 10_000) -> Data
                 F.percentile_approx("value", [0.5, 0.9, 0.99], accuracy).alias("__p")))
     return agg.select("platform", "Topic", "n", F.col("__p")[0].alias("p50"),
                       F.col("__p")[1].alias("p90"), F.col("__p")[2].alias("p99"))
+
+
+def word_popularity(news: DataFrame) -> DataFrame:
+    """Mean log popularity of the items whose title holds a word, beside their topic's mean.
+
+    Per platform and non-null Topic, over rows with a title and a value above 0 there; a
+    word repeated in a title counts once.  All platforms are averaged in one pass.
+    """
+    rows = (spread(news.where(F.col("Topic").isNotNull() & F.col("Title").isNotNull()).select("Topic", "Title", *PLATFORMS))
+            .select(F.col("Topic").alias("topic"), F.array_distinct(word_tokens(F.col("Title"))).alias("words"),
+                    *[F.when(F.col(p) > 0, F.log(F.col(p))).alias(p) for p in PLATFORMS]))
+
+    def means(df: DataFrame, by: list[str], mean: str) -> DataFrame:
+        per_platform = df.groupBy(*by).agg(*[
+            F.struct(F.lit(p).alias("platform"), F.count(p).alias("n_items"), F.avg(p).alias(mean)).alias(p)
+            for p in PLATFORMS])
+        return per_platform.select(*by, F.inline(F.array(*PLATFORMS))).where(F.col("n_items") > 0)
+
+    topics = means(rows, ["topic"], "topic_mean_log_popularity").drop("n_items")
+    words = means(rows.select("topic", F.explode("words").alias("word"), *PLATFORMS), ["topic", "word"],
+                  "mean_log_popularity")
+    return (words.join(maybe_broadcast(*materialize_small(topics, BROADCAST_TOPICS)), ["platform", "topic"])
+            .select("platform", "topic", "word", "n_items", "mean_log_popularity", "topic_mean_log_popularity"))

@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
 from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators.common import (
-    materialize_small, maybe_broadcast, numbered, spread, stack_columns, top_k_per_group,
+    materialize_small, maybe_broadcast, numbered, spread, stack_columns, stage, top_k_per_group,
 )
 from newsfacets.sources.tables import TEXT_FIELDS
 
+# Largest table of topic totals (rows) broadcast to the word counts.
+BROADCAST_TOPICS = 200_000
 # Largest stop-word list (rows) broadcast to the token rows.
 BROADCAST_STOP_WORDS = 200_000
 
@@ -131,3 +133,28 @@ def frequent_words(news: DataFrame, support: float = 0.01, tracked: int = 10_000
             .select("field", "topic", "n_tokens", F.inline("top"))
             .where(F.col("count") >= F.col("n_tokens") * F.lit(support))
             .select("field", "topic", F.col("item").alias("word"), "n_tokens", F.col("count").alias("count_est")))
+
+
+def distinctive_words(news: DataFrame, k: int = 25, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
+    """The k words that most set each topic (trimmed, lower-cased) apart from the others, per field.
+
+    A word scores by the log-likelihood ratio of its occurrences in the topic and in all
+    others against an equal share in both; only words more frequent in the topic count.
+    """
+    base = news.where(F.col("Topic").isNotNull()).select(F.lower(F.trim("Topic")).alias("topic"), *fields)
+    counts = stage(word_counts(base, by=["topic"], fields=fields), "topic_words")
+    totals = (counts.groupBy("field", "topic").agg(F.sum("count").alias("c"))
+              .withColumn("d", F.sum("c").over(Window.partitionBy("field")) - F.col("c")))
+    # A word has one row per topic, so its window stays small however common it is.
+    rows = (counts.select("field", "topic", "word", F.col("count").alias("a"),
+                          (F.sum("count").over(Window.partitionBy("field", "word")) - F.col("count")).alias("b"))
+            .join(maybe_broadcast(*materialize_small(totals, BROADCAST_TOPICS)), ["field", "topic"]))
+    whole = {x: F.col(x).cast("decimal(19,0)") for x in "abcd"}
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    share = (a + b) / (c + d)
+    others = F.when(b > 0, b * F.log(b / (d * share))).otherwise(0.0)
+    scored = (rows.where(whole["a"] * whole["d"] > whole["b"] * whole["c"])
+              .withColumn("score", 2 * (a * F.log(a / (c * share)) + others)))
+    ranked = top_k_per_group(scored, ["field", "topic"], [F.desc("score"), F.asc("word")], k)
+    return ranked.select("field", "topic", F.col("rank").cast("int").alias("rank"), "word",
+                         F.col("a").alias("n_topic"), F.col("b").alias("n_other"), "score")

@@ -27,6 +27,9 @@ REPORTS: dict[str, Report] = {
     "trending_words_by_day": text_reports.trending_words_by_day,
     "approx_distinct_words_by_topic": text_reports.approx_distinct_words_by_topic,
     "approx_top_words_by_topic": text_reports.approx_top_words_by_topic,
+    "headline_step_chains": text_reports.headline_step_chains,
+    "distinctive_words_by_topic": text_reports.distinctive_words_by_topic,
+    "word_popularity_effect": text_reports.word_popularity_effect,
     # co-occurrence
     "cooccurrence_pairs": text_reports.cooccurrence_pairs,
     "cooccurrence_cells": text_reports.cooccurrence_cells,
@@ -166,4 +169,7 @@ ORACLE_SQL: dict[str, str] = {
     "temporal_popularity_box": news_reports.TEMPORAL_POPULARITY_BOX_SQL,
     "news_volume_daily": news_reports.NEWS_VOLUME_DAILY_SQL,
     "early_popularity": feedback_reports.EARLY_POPULARITY_SQL,
+    "headline_step_chains": text_reports.HEADLINE_STEP_CHAINS_SQL,
+    "distinctive_words_by_topic": text_reports.DISTINCTIVE_WORDS_BY_TOPIC_SQL,
+    "word_popularity_effect": text_reports.WORD_POPULARITY_EFFECT_SQL,
 }

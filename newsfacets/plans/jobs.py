@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsfacets.functions.feedback import mean_of_levels, platform_of, topic_of
 from newsfacets.operators import bag_of_words as bow
 from newsfacets.operators import cooccurrence as co
 from newsfacets.operators import distribution as dist
@@ -27,7 +28,7 @@ from newsfacets.operators.common import stage, staged_tables_removed
 from newsfacets.session import run_dir
 from newsfacets.sources import item_table
 from newsfacets.sources.csv_io import (
-    read_feedback_files, read_news_csv, read_word_counts_csv, write_csv,
+    read_feedback_files, read_feedback_levels, read_news_csv, read_word_counts_csv, write_csv,
 )
 from newsfacets.sources.tables import NEWS_SCHEMA, read_feedback_series, read_news, read_stop_words
 
@@ -256,3 +257,16 @@ def feedback_files_ingest(spark: SparkSession, family_dir: str, out_dir: str | N
     typed = fb.typed_series(read_feedback_files(spark, family_dir))
     return _write_parquet(typed, f"{out}/feedback", partition_by=["Platform", "Topic"]).select(
         "Platform", "Topic", "IDLink", "levels")
+
+
+@_removes_staged
+def feedback_any_width_job(spark: SparkSession, family_dir: str, out_dir: str | None = None) -> DataFrame:
+    """First-hour and whole-span means of every series in a folder of ``{Platform}_{Topic}.csv``
+    files, each with a number of slices of its own that nobody has to state."""
+    out = _out(spark, "feedback_any_width_job", out_dir)
+    levels = F.col("levels")
+    means = read_feedback_levels(spark, family_dir).select(
+        platform_of(F.col("FileName")).alias("Platform"), topic_of(F.col("FileName")).alias("Topic"), "IDLink",
+        F.size(levels).alias("n_slices"), mean_of_levels(levels, F.lit(3)).alias("hour_mean"),
+        mean_of_levels(levels, F.size(levels)).alias("span_mean"))
+    return _write_parquet(means, f"{out}/means")

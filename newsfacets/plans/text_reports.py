@@ -7,12 +7,15 @@ runs them side by side with the Spark plans.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfacets.functions.timeparts import timestamp_text
-from newsfacets.functions.text import clean_text
+from newsfacets.functions.text import apply_steps, clean_text, delete_punctuation, squeeze_space
 from newsfacets.operators import cooccurrence as co
+from newsfacets.operators import distribution as dist
 from newsfacets.operators import frequency as fq
 from newsfacets.operators import graph
 from newsfacets.sources.tables import TEXT_FIELDS, read_news, read_stop_words
@@ -248,3 +251,76 @@ FROM vocab r JOIN vocab c ON r.field = c.field AND r.topic = c.topic
 LEFT JOIN pairs p ON p.field = r.field AND p.topic = r.topic
   AND p.word_a = least(r.word, c.word) AND p.word_b = greatest(r.word, c.word)
 """
+
+
+def spell_percent(c: Column) -> Column:
+    """Each ``%`` as the word percent."""
+    return F.replace(c, F.lit("%"), F.lit(" percent"))
+
+
+# Chains of text steps by name.  Deleting punctuation first also deletes the percent signs.
+HEADLINE_CHAINS: dict[str, Sequence[Callable[[Column], Column]]] = {
+    "percent_first": [F.lower, spell_percent, delete_punctuation, squeeze_space],
+    "punct_first": [F.lower, delete_punctuation, spell_percent, squeeze_space],
+    "none": [],
+}
+
+
+def headline_step_chains(spark: SparkSession, tables_dir: str,
+                         chains: Mapping[str, Sequence[Callable[[Column], Column]]] = HEADLINE_CHAINS) -> DataFrame:
+    """Every headline after each of the named chains of text steps, in the chain's order."""
+    texts = F.array(*[F.struct(F.lit(name).alias("chain"), apply_steps(F.col("Headline"), steps).alias("text"))
+                      for name, steps in chains.items()])
+    return read_news(spark, tables_dir).select("IDLink", F.inline(texts))
+
+
+HEADLINE_STEP_CHAINS_SQL = """
+WITH low AS (SELECT IDLink, Headline, lower(Headline) AS t FROM news_items),
+chained AS (
+  SELECT IDLink, 'percent_first' AS chain, regexp_replace(replace(t, '%', ' percent'), '[!-/:-@\\[-`{-~]', '', 'g') AS t FROM low
+  UNION ALL
+  SELECT IDLink, 'punct_first', replace(regexp_replace(t, '[!-/:-@\\[-`{-~]', '', 'g'), '%', ' percent') FROM low)
+SELECT IDLink, chain, regexp_replace(t, '[ \\t\\n\\v\\f\\r]+', ' ', 'g') AS text FROM chained
+UNION ALL
+SELECT IDLink, 'none', Headline FROM low
+"""
+
+
+def distinctive_words_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 25 words of titles and of headlines that most set each topic apart from the others."""
+    return fq.distinctive_words(read_news(spark, tables_dir), k=25)
+
+
+DISTINCTIVE_WORDS_BY_TOPIC_SQL = f"""
+WITH {_STACKED_SQL},
+counts AS (SELECT field, lower(trim(Topic, ' ')) AS tp, word, count(*) AS a FROM tokens WHERE Topic IS NOT NULL GROUP BY ALL),
+sums AS (SELECT *, sum(a) OVER (PARTITION BY field, word) - a AS b, sum(a) OVER (PARTITION BY field, tp) AS c,
+           sum(a) OVER (PARTITION BY field) - sum(a) OVER (PARTITION BY field, tp) AS d FROM counts),
+scored AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / (c + d)))
+             + CASE WHEN b > 0 THEN b * ln(b / (d * (a + b) / (c + d))) ELSE 0 END) AS score FROM sums WHERE a * d > b * c),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY field, tp ORDER BY score DESC, word) AS rank FROM scored)
+SELECT field, tp AS topic, CAST(rank AS INTEGER) AS rank, word, a AS n_topic, CAST(b AS BIGINT) AS n_other, score
+FROM ranked WHERE rank <= 25
+"""
+
+
+def word_popularity_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean log popularity of the items holding a title word beside their topic's mean, per platform."""
+    return dist.word_popularity(read_news(spark, tables_dir))
+
+
+WORD_POPULARITY_EFFECT_SQL = f"""
+WITH items AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, Topic, {_CLEAN.format(c='Title')} AS text, Facebook, GooglePlus, LinkedIn
+  FROM news_items WHERE Topic IS NOT NULL AND Title IS NOT NULL),
+long AS (SELECT rid, Topic, 'Facebook' AS platform, Facebook AS value FROM items
+  UNION ALL SELECT rid, Topic, 'GooglePlus', GooglePlus FROM items
+  UNION ALL SELECT rid, Topic, 'LinkedIn', LinkedIn FROM items),
+logs AS (SELECT rid, Topic, platform, ln(value) AS y FROM long WHERE value > 0),
+means AS (SELECT platform, Topic, avg(y) AS m FROM logs GROUP BY ALL),
+words AS (SELECT DISTINCT rid, unnest(regexp_extract_all(text, '[a-z0-9_]+')) AS word FROM items)
+SELECT l.platform, l.Topic AS topic, w.word, count(*) AS n_items, avg(l.y) AS mean_log_popularity,
+  any_value(m.m) AS topic_mean_log_popularity
+FROM logs l JOIN words w USING (rid) JOIN means m ON m.platform = l.platform AND m.Topic = l.Topic
+GROUP BY l.platform, l.Topic, w.word
+"""

@@ -8,7 +8,7 @@ a round trip makes is that an empty string reads back as null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,7 +93,30 @@ def read_feedback_files(spark: SparkSession, folder: str,
     columns = reader.csv(paths).columns
     df = (reader.schema(T.StructType([T.StructField(c, T.LongType()) for c in columns]))
           .option("enforceSchema", "false").csv(paths))
-    # The family name is the last path segment shaped like {Platform}_{Topic}.csv: the
-    # file itself, or the folder around a part file.
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[^/]+\.csv)(/part-[^/]*)?$", 1)
-    return df.select(name.alias("FileName"), *columns)
+    return df.select(_member_name().alias("FileName"), *columns)
+
+
+def _member_name() -> Column:
+    """The last path segment shaped like {Platform}_{Topic}.csv: the file itself, or the
+    folder around a part file."""
+    return F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+_[^/]+\.csv)(/part-[^/]*)?$", 1)
+
+
+def read_feedback_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """A feedback file family whose files differ in their number of slices: FileName, IDLink, levels.
+
+    The files hold numbers only, so one scan reads them all as lines, large ones in splits,
+    and each row's ``levels`` has the slices of its own file.  A heading other than IDLink,
+    TS1, TS2, ... in this order is an error, as is a cell that is no number.
+    """
+    lines = (spark.read.text(f"{folder.rstrip('/')}/*_*.csv").where(F.col("value") != "")
+             .select(_member_name().alias("FileName"), F.split("value", ",", -1).alias("cells")))
+    cells = F.col("cells")
+    slices = F.transform(F.sequence(F.lit(1), F.size(cells) - 1), lambda i: F.concat(F.lit("TS"), i.cast("string")))
+    wrong = F.raise_error(F.concat(F.lit("Unexpected heading in "), F.col("FileName")))
+    heading = F.when(cells == F.concat(F.array(F.lit("IDLink")), slices), True).otherwise(wrong)
+    numbers = F.transform(cells, lambda x: F.when(x != "", x.cast("long")))
+    return (lines.where(F.when(cells[0].rlike("[A-Za-z]"), ~heading).otherwise(True))
+            .select("FileName", numbers.alias("numbers"))
+            .select("FileName", F.col("numbers")[0].alias("IDLink"),
+                    F.slice("numbers", F.lit(2), F.size("numbers") - 1).alias("levels")))
