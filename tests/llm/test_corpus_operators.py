@@ -166,6 +166,14 @@ def test_repeated_passages(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_short_texts_have_paragraphs_whatever_follows_them():
+    short = " ".join(f"s{i}" for i in range(22))
+    for k in range(30):
+        _, hashes, _, _, first = passage_dedup.words(pa.array([short, " ".join(f"n{k}x{i}" for i in range(40)), short]))
+        text = passage_dedup._starts(hashes, first)[0].tolist()
+        assert text.count(0) == text.count(2) == 1
+
+
 def test_repeated_lines(docs, empty):
     got = {r.doc_id: r for r in line_dedup.without_repeated_lines(docs).collect()}
     assert got[18].text == "other\n\nlast line" and got[18].n_removed == 4
