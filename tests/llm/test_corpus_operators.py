@@ -166,6 +166,36 @@ def test_repeated_passages(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def _planted(spark, pairs):
+    """Documents of made-up words, each pair of passages in two of them, and where the passages lie."""
+    rng = random.Random(8)
+    other = lambda n: " ".join(f"w{rng.randrange(10 ** 9)}" for _ in range(n)) if n else ""
+    rows, places = [], []
+    for passages in pairs:
+        for passage in passages:
+            before = other(rng.randint(1, 90)) + " "
+            places.append((len(before), len(before) + len(passage)))
+            rows.append((len(rows), before + passage + " " + other(rng.randint(1, 90))))
+    path = tempfile.mkdtemp(prefix="planted-") + "/documents.parquet"
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+    return spark.read.parquet(path), rows, places
+
+
+def test_passages_are_removed_whole(spark):
+    make = lambda n, k: [f"p{k}x{i}é" for i in range(n)]
+    pairs = [[" ".join(make(51, k))] * 2 for k in range(40)]
+    for k in range(40, 80):  # one word changed in the middle
+        passage = make(60, k)
+        pairs.append([" ".join(passage), " ".join(passage[:30] + ["changed"] + passage[31:])])
+    docs, rows, places = _planted(spark, pairs)
+    found = passage_dedup.repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.kept) for r in found) == [
+        (i, a, b, i % 2 == 0) for i, (a, b) in enumerate(places)]
+    assert len({r.cluster_id for r in found}) == len(pairs)
+    left = {r.doc_id: r.text for r in passage_dedup.without_repeated_passages(docs).collect()}
+    assert all(left[i] == (t[:a] + t[b:] if i % 2 else t) for (i, t), (a, b) in zip(rows, places))
+
+
 def test_short_texts_have_paragraphs_whatever_follows_them():
     short = " ".join(f"s{i}" for i in range(22))
     for k in range(30):
