@@ -111,9 +111,9 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang",
                   per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """Fit on about ``per_language`` documents of each language, drawn by a hash of their text; None
-    without any labelled text that has a letter."""
+    without any labelled text that has a letter.  The label ``und`` counts as none."""
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
-        F.col("lang").isNotNull() & has_letter(F.col("text")))
+        (F.col("lang") != UNDETERMINED) & has_letter(F.col("text")))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
@@ -163,8 +163,13 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 
 
 def recognised(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told: those with a letter in their text."""
+    """The rows of ``docs`` whose language can be told: those with a letter in their text.
+
+    The classifier gives each of them one of the labelled languages and rejects none; without
+    any label there is no classifier, and the same rows stay."""
     model = fit_languages(docs)
+    if model is None:
+        return docs.where(has_letter(F.col("text")))
     return (docs.select(F.struct("*").alias("row"), language(model, F.col("text"))["lang"].alias("lang"))
             .where(F.col("lang") != UNDETERMINED).select("row.*"))
 

@@ -246,6 +246,15 @@ def test_language_and_quality_held_out(spark, sf01, docs, empty):
     assert alone[0] == pytest.approx(together[2]) and together[0] == together[1]
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_without_labels_are_kept(spark, docs, label):
+    unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
+    kept = corpus_pipeline.identify_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["__id"] or 0 for r in kept.collect()) == sorted(
+        r["__id"] or 0 for r in docs.collect() if re.search(r"[^\W\d_]", r.text or ""))
+
+
 # A page made up for the test, with an element that is never closed.
 PAGE = """<html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body><div id="cookie-notice">No cookies</div>
 <nav><a href=/>Home</a><article class="post"><header><h1>A &amp; B</h1></header><p>First  <b>bold</b>
