@@ -2,8 +2,10 @@
 
 A page streams through the standard library's HTML parser once.  Every block of text is a
 line with its text-to-tag ratio; the ratios are smoothed with a Gaussian, and lines above a
-threshold mark the regions of content.  A region is then taken whole, so short headings and
-paragraphs between long ones are kept.  Elements that never hold the article (menus, forms,
+threshold are content.  The text is that of the articles, of the main element or of the page,
+whichever is the first to hold half of the content.  Articles and the main element are taken
+whole; of a page without them, all from the first to the last line of content is taken except
+lines of links below the threshold, so short headings and paragraphs between long ones are kept.  Elements that never hold the article (menus, forms,
 scripts, adverts, reader comments and the like) are left out by their tag, role or name.
 """
 
@@ -42,23 +44,29 @@ ARTICLE_WORDS = frozenset("article content entry post story".split())
 SMOOTH = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 # Part of the mean smoothed ratio that a line of content reaches.
 CONTENT_SHARE = 0.5
+# Part of a page's content that the articles, or the main element, hold if they are its text.
+TEXT_SHARE = 0.5
 
 
 class _Lines(HTMLParser):
-    """Collects (text, tags, region) for each block outside the elements left out."""
+    """Collects (text, tags, region, whether in the main element, characters of links) for each block
+    outside the elements left out."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, int]]] = []
+        self.lines: list[tuple[str, int, tuple[int, int], bool, int]] = []
         self._open: list[tuple[str, bool, tuple[int, int]]] = []
         self._text: list[str] = []
-        self._tags = self._regions = 0
+        # How many of these elements are open.
+        self._inside = {"main": 0, "a": 0}
+        self._tags = self._regions = self._links = 0
 
     def _end_line(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._open[-1][2] if self._open else (2, 0)))
-        self._text, self._tags = [], 0
+            self.lines.append((text, self._tags, self._open[-1][2] if self._open else (2, 0), self._inside["main"] > 0,
+                               self._links))
+        self._text, self._tags, self._links = [], 0, 0
 
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
         if tag in NO_TEXT or tag == "header" and not in_article:
@@ -90,6 +98,8 @@ class _Lines(HTMLParser):
             self._regions += 1
             region = (REGIONS[tag], self._regions)
         self._open.append((tag, out, region))
+        if tag in self._inside:
+            self._inside[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._tags += 1
@@ -97,12 +107,17 @@ class _Lines(HTMLParser):
             self._end_line()
         for k in range(len(self._open) - 1, -1, -1):
             if self._open[k][0] == tag:
+                for closed, _, _ in self._open[k:]:
+                    if closed in self._inside:
+                        self._inside[closed] -= 1
                 del self._open[k:]
                 break
 
     def handle_data(self, data: str) -> None:
         if not (self._open and self._open[-1][1]):
             self._text.append(data)
+            if self._inside["a"]:
+                self._links += len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -116,13 +131,25 @@ def main_text(html: str | None) -> str:
     page.close()
     if not page.lines:
         return ""
-    ratio = np.array([len(text) / max(tags, 1) for text, tags, _ in page.lines])
+    texts, tags, regions, in_main, links = zip(*page.lines)
+    size = np.array([len(text) for text in texts])
+    ratio = size / np.maximum(tags, 1)
     near = np.convolve(np.ones(len(ratio)), SMOOTH, "full")[2:-2]
     smooth = np.convolve(ratio, SMOOTH, "full")[2:-2] / near
     content = smooth >= CONTENT_SHARE * smooth.mean()
-    found = {region for (_, _, region), c in zip(page.lines, content) if c}
-    best = min(kind for kind, _ in found)
-    return "\n\n".join(text for text, _, region in page.lines if region in found and region[0] == best)
+    found = {region for region, c in zip(regions, content) if c}
+    whole = np.array([region in found for region in regions])
+    in_article = np.array([kind == 0 for kind, _ in regions])
+    enough = TEXT_SHARE * size[content].sum()
+    if size[content & in_article].sum() >= enough:
+        taken = whole & in_article
+    elif size[content & in_main].sum() >= enough:
+        taken = np.array(in_main)
+    else:
+        first, last = np.flatnonzero(content)[[0, -1]]
+        place = np.arange(len(size))
+        taken = whole | (place >= first) & (place <= last) & (2 * np.array(links) <= size)
+    return "\n\n".join(text for text, t in zip(texts, taken) if t)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -271,6 +271,22 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in rows)
 
 
+def test_main_text_without_an_article_is_whole():
+    blocks = [c * n for c, n in zip("abcdefg", (400, 30, 30, 30, 30, 30, 400))]
+    divs = "".join(f"<div>{b}</div>" for b in blocks)
+    assert main_text.main_text(f"<body>{divs}</body>").split("\n\n") == blocks
+    links = "".join(f"<div><a href=/{k}>Link number {k}</a></div>" for k in range(8))
+    got = main_text.main_text(f"<body><div>{divs}</div>{links}<div>{divs}</div></body>").split("\n\n")
+    # A link next to a long paragraph counts as content like it.
+    assert [b for b in got if "Link" not in b] == blocks * 2 and not {f"Link number {k}" for k in range(2, 6)} & set(got)
+
+
+def test_a_short_article_does_not_replace_the_main_text():
+    teaser, text = "A short text of its own. " * 8, ["m" * 500, "n" * 40, "o" * 500]
+    page = f"<main>{''.join(f'<p>{p}</p>' for p in text)}<article><p>{teaser}</p></article></main>"
+    assert main_text.main_text(page).split("\n\n") == [*text, teaser.strip()]
+
+
 def test_pipeline_stages_keep_the_documents(spark, docs):
     done = docs
     for _, stage in corpus_pipeline.STAGES[:-1]:
