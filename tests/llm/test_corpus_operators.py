@@ -196,6 +196,17 @@ def test_passages_are_removed_whole(spark):
     assert all(left[i] == (t[:a] + t[b:] if i % 2 else t) for (i, t), (a, b) in zip(rows, places))
 
 
+def test_similar_passages_behind_a_common_phrase(spark):
+    groups = []
+    for k in range(20):
+        phrase, own = [f"c{k}x{i}" for i in range(30)], [f"o{k}x{i}" for i in range(60)]
+        edited = own[:30] + ["changed"] + own[31:]
+        groups.append([" ".join(p) for p in (phrase, phrase + own, phrase + edited)])
+    docs, rows, places = _planted(spark, groups)
+    left = {r.doc_id: r.text for r in passage_dedup.without_repeated_passages(docs).collect()}
+    assert all(left[i] == t[:a] + t[b:] for (i, t), (a, b) in zip(rows, places) if i % 3 == 2)
+
+
 def test_short_texts_have_paragraphs_whatever_follows_them():
     short = " ".join(f"s{i}" for i in range(22))
     for k in range(30):
