@@ -23,6 +23,8 @@ from newsfacets.streaming.sinks import UpdateLog, run_update_log
 
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB would otherwise reserve some 4 MB for every state partition, however few rows it holds.
+RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 # Where a row stands in the files it was read from.
 FILE_PLACE = ("_metadata.file_path", "_metadata.row_index")
 # Largest table of repeated digests (8 bytes each) sent to all executors.
@@ -32,12 +34,15 @@ BROADCAST_DIGESTS = 5_000_000
 @contextmanager
 def _disk_state(spark: SparkSession) -> Iterator[None]:
     """Keep the state of streams started in this block on disk."""
-    before = spark.conf.get(STATE_PROVIDER, None)
-    spark.conf.set(STATE_PROVIDER, DISK_STATE)
+    settings = {STATE_PROVIDER: DISK_STATE, RESERVE_DISK: "false"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_PROVIDER) if before is None else spark.conf.set(STATE_PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def digest_state(prints: DataFrame, table: str, checkpoint: str) -> DataFrame:
