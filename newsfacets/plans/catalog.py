@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from newsfacets.plans import (
-    bow_reports, feedback_reports, jobs, model_reports, news_reports, quality_reports, restart,
+    bow_reports, dataset_jobs, feedback_reports, jobs, model_reports, news_reports, quality_reports, release, restart,
     stream_reports, text_reports,
 )
 
@@ -92,6 +92,10 @@ REPORTS: dict[str, Report] = {
     "news_dedup": jobs.news_dedup,
     "news_item_merge": jobs.news_item_merge,
     "feedback_ingest": jobs.feedback_ingest,
+    "popularity_feature_job": dataset_jobs.popularity_feature_job,
+    "topic_event_job": dataset_jobs.topic_event_job,
+    "attention_calendar_job": dataset_jobs.attention_calendar_job,
+    "dataset_release_job": release.dataset_release_job,
     "analysis_restart": restart.analysis_restart,
     # streams
     "stream_news_dedup": stream_reports.stream_news_dedup,
@@ -172,4 +176,8 @@ ORACLE_SQL: dict[str, str] = {
     "headline_step_chains": text_reports.HEADLINE_STEP_CHAINS_SQL,
     "distinctive_words_by_topic": text_reports.DISTINCTIVE_WORDS_BY_TOPIC_SQL,
     "word_popularity_effect": text_reports.WORD_POPULARITY_EFFECT_SQL,
+    "popularity_feature_job": dataset_jobs.POPULARITY_FEATURES_SQL,
+    "topic_event_job": dataset_jobs.TOPIC_EVENTS_SQL,
+    "attention_calendar_job": dataset_jobs.ATTENTION_CALENDAR_SQL,
+    "dataset_release_job": release.DATASET_MANIFEST_SQL,
 }

@@ -9,9 +9,6 @@ removes the intermediates it staged once its outputs are written.
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +21,10 @@ from newsfacets.operators import frequency as fq
 from newsfacets.operators import quality
 from newsfacets.operators import sentiment as sent
 from newsfacets.operators import volume as vol
-from newsfacets.operators.common import stage, staged_tables_removed
-from newsfacets.session import run_dir
+from newsfacets.operators.common import stage
+from newsfacets.plans.outputs import out_folder as _out
+from newsfacets.plans.outputs import removes_staged as _removes_staged
+from newsfacets.plans.outputs import write_parquet as _write_parquet
 from newsfacets.sources import item_table
 from newsfacets.sources.csv_io import (
     read_feedback_files, read_feedback_levels, read_news_csv, read_word_counts_csv, write_csv,
@@ -33,28 +32,6 @@ from newsfacets.sources.csv_io import (
 from newsfacets.sources.tables import NEWS_SCHEMA, read_feedback_series, read_news, read_stop_words
 
 
-def _removes_staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Run ``job`` and then remove the intermediates it staged: a job's result is read
-    back from its own output folder, so nothing it returns depends on them."""
-    @functools.wraps(job)
-    def run(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
-        with staged_tables_removed(spark):
-            return job(spark, tables_dir, *args, **kwargs)
-    return run
-
-
-def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else run_dir(spark, name)
-
-
-def _write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 @_removes_staged
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts of titles and headlines overall, per timestamp and per topic.
