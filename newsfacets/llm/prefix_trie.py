@@ -14,14 +14,14 @@ which is ranked in one task if it is small and by pointer doubling over joins if
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsfacets.operators.common import materialize_small, maybe_broadcast, stage
+from newsfacets.operators.common import materialize_small, maybe_broadcast, running_totals, stage
 
 # Arcs that one task follows, and the longest list of stretches ranked in one task.
 TASK_ARCS = 1 << 20
@@ -38,29 +38,6 @@ KEY = ["k1", "k2"]
 SUMS = ["leaves", "tokens"]
 
 
-def running_totals(df: DataFrame, group: Sequence[str], order: Sequence[Column], values: dict[str, Column]) -> DataFrame:
-    """``df`` with, for each of ``values``, its sum over the rows of the group up to this one.
-
-    The rows are dealt by ranges of (group, order), so a group of any size is spread over many
-    tasks.  A group that goes on from one range to the next needs the sums of the ranges
-    before, which are fewer than there are ranges.  Rows equal in ``order`` come in any order.
-    """
-    tie, names = F.col("__tie"), list(values)
-    placed = stage(df.select("*", *[v.alias(f"__{n}") for n, v in values.items()])
-                   .withColumn("__tie", F.monotonically_increasing_id())
-                   .repartitionByRange(*group, *order, tie).withColumn("__part", F.spark_partition_id()), "running")
-    parts = placed.groupBy("__part", *group).agg(*[F.sum(f"__{n}").alias(n) for n in names])
-    before = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = (parts.select(F.col("__part").alias("__p"), *[F.col(g).alias(f"__g_{g}") for g in group],
-                            *[F.sum(n).over(before).alias(f"__before_{n}") for n in names])
-               .where(F.col(f"__before_{names[0]}").isNotNull()))
-    upto = Window.partitionBy("__part", *group).orderBy(*order, tie).rowsBetween(Window.unboundedPreceding, 0)
-    same = [F.col("__part") == F.col("__p"), *[F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group]]
-    return (placed.select("*", *[F.sum(f"__{n}").over(upto).alias(f"__upto_{n}") for n in names])
-            .join(F.broadcast(earlier), same, "left")
-            .select(*df.columns, *[(F.col(f"__upto_{n}") + F.coalesce(f"__before_{n}", F.lit(0))).alias(n) for n in names]))
-
-
 def ordered_turns(turns: DataFrame) -> DataFrame:
     """``turns`` (conv_id, turn, role, text) with ``place``, their number from 1 in their conversation.
 
