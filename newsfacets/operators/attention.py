@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsfacets.functions.feedback import levels, platform_of, sentinel_as_zero, topic_of
+from newsfacets.functions.timeparts import hour_number, start_of_hour
 from newsfacets.operators.common import spread
 from newsfacets.sources.tables import N_SLICES, SLICE_MINUTES
 
@@ -21,16 +22,6 @@ def filled_levels(raw: Column) -> Column:
     return F.when(F.exists(raw, lambda x: x.isNull()), walked).otherwise(F.concat(zero, plain))
 
 
-def hour_number(time: Column) -> Column:
-    """Hours from 1970 to the hour of a timestamp without a zone, whatever the session's zone."""
-    return F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)
-
-
-def start_of_hour(number: Column) -> Column:
-    """The timestamp without a zone at which ``hour_number`` begins."""
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.make_dt_interval(hours=number.cast("int"))
-
-
 def placed_gains(feedback: DataFrame, news: DataFrame) -> DataFrame:
     """One row per series and clock hour in which one of its slices begins: Platform, Topic, IDLink,
     ``hour_no`` and ``gain``, what the series gained in those slices.

@@ -104,6 +104,7 @@ REPORTS: dict[str, Report] = {
     "stream_topic_sentiment": stream_reports.stream_topic_sentiment,
     "stream_early_popularity": stream_reports.stream_early_popularity,
     "stream_popularity_upsert": stream_reports.stream_popularity_upsert,
+    "stream_news_bursts": stream_reports.stream_news_bursts,
     # models
     "final_popularity_model": model_reports.final_popularity_model,
     "headline_sentiment_model": model_reports.headline_sentiment_model,
@@ -176,6 +177,7 @@ ORACLE_SQL: dict[str, str] = {
     "headline_step_chains": text_reports.HEADLINE_STEP_CHAINS_SQL,
     "distinctive_words_by_topic": text_reports.DISTINCTIVE_WORDS_BY_TOPIC_SQL,
     "word_popularity_effect": text_reports.WORD_POPULARITY_EFFECT_SQL,
+    "stream_news_bursts": stream_reports.NEWS_BURSTS_SQL,
     "popularity_feature_job": dataset_jobs.POPULARITY_FEATURES_SQL,
     "topic_event_job": dataset_jobs.TOPIC_EVENTS_SQL,
     "attention_calendar_job": dataset_jobs.ATTENTION_CALENDAR_SQL,

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsfacets.session import run_dir
 from newsfacets.streaming import news_stream as ns
+from newsfacets.streaming.bursts import news_bursts
 
 
 def _dirs(spark: SparkSession, name: str, state_dir: str | None) -> tuple[str, str]:
@@ -53,3 +54,21 @@ def stream_popularity_upsert(spark: SparkSession, tables_dir: str, state_dir: st
     """Item table keyed by IDLink, upserted from the news stream."""
     table, ckpt = _dirs(spark, "stream_popularity_upsert", state_dir)
     return ns.popularity_upsert(ns.news_stream(spark, tables_dir), table, ckpt)
+
+
+def stream_news_bursts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stretches in which a topic's news came without a pause, late rows included."""
+    table, ckpt = _dirs(spark, "stream_news_bursts", state_dir)
+    return news_bursts(ns.news_stream(spark, tables_dir), table, ckpt)
+
+
+NEWS_BURSTS_SQL = """
+WITH news AS (
+  SELECT lower(trim(Topic, ' ')) AS topic, PublishDate AS t, Source FROM news_items
+  WHERE Topic IS NOT NULL AND PublishDate IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN t < lag(t) OVER (PARTITION BY topic ORDER BY t) + INTERVAL 20 MINUTE THEN 0 ELSE 1 END AS new FROM news),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY topic ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM marked)
+SELECT topic, min(t) AS burst_start, max(t) AS burst_end, count(*) AS n_items, count(DISTINCT Source) AS n_outlets
+FROM numbered GROUP BY topic, burst
+"""
