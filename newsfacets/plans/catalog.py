@@ -96,6 +96,9 @@ REPORTS: dict[str, Report] = {
     "topic_event_job": dataset_jobs.topic_event_job,
     "attention_calendar_job": dataset_jobs.attention_calendar_job,
     "dataset_release_job": release.dataset_release_job,
+    "word_set_rules_job": dataset_jobs.word_set_rules_job,
+    "news_totals_job": dataset_jobs.news_totals_job,
+    "outlet_reach_job": dataset_jobs.outlet_reach_job,
     "analysis_restart": restart.analysis_restart,
     # streams
     "stream_news_dedup": stream_reports.stream_news_dedup,
@@ -182,4 +185,5 @@ ORACLE_SQL: dict[str, str] = {
     "topic_event_job": dataset_jobs.TOPIC_EVENTS_SQL,
     "attention_calendar_job": dataset_jobs.ATTENTION_CALENDAR_SQL,
     "dataset_release_job": release.DATASET_MANIFEST_SQL,
+    "news_totals_job": dataset_jobs.NEWS_TOTALS_SQL,
 }

@@ -6,11 +6,17 @@ Each job takes ``(spark, tables_dir, out_dir=None)``, writes its table and retur
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from newsfacets.operators.attention import attention_calendar
 from newsfacets.operators.events import topic_events
 from newsfacets.operators.features import popularity_features
+from newsfacets.operators.reach import add_summaries, outlet_reach, read_summaries
+from newsfacets.operators.search import search, write_index
+from newsfacets.operators.totals import DIMENSIONS, news_totals
+from newsfacets.operators.word_sets import topic_word_rules
 from newsfacets.plans.outputs import out_folder, removes_staged, write_parquet
 from newsfacets.sources.tables import PLATFORMS, SLICE_COLUMNS, read_feedback_series, read_news, read_stop_words
 
@@ -101,3 +107,51 @@ SELECT split_part(FileName, '_', 1) AS Platform, regexp_extract(FileName, '^[^_]
   count(DISTINCT r) AS n_series, CAST(sum(gain) AS BIGINT) AS gained
 FROM gains JOIN starts USING (IDLink) GROUP BY ALL
 """
+
+
+@removes_staged
+def word_set_rules_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write which words stand together in each topic's headlines, three or more at a time, and how
+    strongly the others of a set call for each of its words."""
+    out = out_folder(spark, "word_set_rules_job", out_dir)
+    return write_parquet(topic_word_rules(read_news(spark, tables_dir), read_stop_words(spark, tables_dir)), f"{out}/rules")
+
+
+@removes_staged
+def news_totals_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one report of news totals from the whole collection down to each outlet's month on a topic."""
+    out = out_folder(spark, "news_totals_job", out_dir)
+    return write_parquet(news_totals(read_news(spark, tables_dir)), f"{out}/totals")
+
+
+def _level_sql(dimensions: tuple[str, ...]) -> str:
+    columns = ", ".join(d if d in dimensions else f"CAST(NULL AS VARCHAR) AS {d}" for d in DIMENSIONS)
+    return f"""
+SELECT '{"+".join(dimensions) or "all"}' AS level, {columns}, count(*) AS n_items, count(DISTINCT IDLink) AS n_links,
+  avg(SentimentHeadline) AS mean_sentiment, CAST(sum(popularity) AS BIGINT) AS popularity
+FROM news {"GROUP BY " + ", ".join(dimensions) if dimensions else "HAVING count(*) > 0"}"""
+
+
+NEWS_TOTALS_SQL = """
+WITH news AS (
+  SELECT Topic AS topic, strftime(PublishDate, '%Y-%m') AS month, Source AS outlet, IDLink, SentimentHeadline,
+    greatest(coalesce(Facebook, 0), 0) + greatest(coalesce(GooglePlus, 0), 0) + greatest(coalesce(LinkedIn, 0), 0) AS popularity
+  FROM news_items)
+""" + " UNION ALL ".join(_level_sql(d) for n in range(4) for d in combinations(DIMENSIONS, n))
+
+
+@removes_staged
+def outlet_reach_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the summaries of days that have none, and write, from the summaries alone, each topic's
+    outlets and popularity over the four weeks up to each day."""
+    out = out_folder(spark, "outlet_reach_job", out_dir)
+    add_summaries(read_news(spark, tables_dir), f"{out}/summaries")
+    return write_parquet(outlet_reach(read_summaries(spark, f"{out}/summaries")), f"{out}/reach")
+
+
+@removes_staged
+def headline_search_job(spark: SparkSession, tables_dir: str, texts: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write a word index of the headlines, and the ten best items for each ``search_text`` of ``texts``."""
+    out = out_folder(spark, "headline_search_job", out_dir)
+    write_index(read_news(spark, tables_dir), f"{out}/index")
+    return write_parquet(search(spark, f"{out}/index", texts), f"{out}/answers")
