@@ -182,7 +182,8 @@ def word_popularity(news: DataFrame) -> DataFrame:
         return per_platform.select(*by, F.inline(F.array(*PLATFORMS))).where(F.col("n_items") > 0)
 
     topics = means(rows, ["topic"], "topic_mean_log_popularity").drop("n_items")
-    words = means(rows.select("topic", F.explode("words").alias("word"), *PLATFORMS), ["topic", "word"],
-                  "mean_log_popularity")
+    # A plain explode would make Spark clean each title once more, to leave out those without words.
+    words = means(rows.select("topic", F.explode_outer("words").alias("word"), *PLATFORMS), ["topic", "word"],
+                  "mean_log_popularity").where(F.col("word").isNotNull())
     return (words.join(maybe_broadcast(*materialize_small(topics, BROADCAST_TOPICS)), ["platform", "topic"])
             .select("platform", "topic", "word", "n_items", "mean_log_popularity", "topic_mean_log_popularity"))

@@ -186,7 +186,7 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
     and every row sits with a nearest centroid.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run until the centroids stop
-    moving.  Each round is one distributed pass whose result is k centroids (k x 144
+    moving or the total distance falls no further.  Each round is one distributed pass whose result is k centroids (k x 144
     numbers), so nothing grows with the row count on the driver and no lineage builds up.
     A cluster left empty is restarted at the row farthest from its centroid, which lowers
     the total distance, so the rounds end.  Fewer distinct curves than ``k`` make a cluster
@@ -201,11 +201,14 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
     model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     dim = N_SLICES
+    least = float("inf")
     while True:
         assigned = _assign(rows, centers)
         stats = assigned.groupBy("cluster").agg(
-            F.count(F.lit(1)).alias("n"), *[F.avg(F.col("curve")[i]).alias(f"m{i}") for i in range(dim)])
-        found = {r["cluster"]: [r[f"m{i}"] for i in range(dim)] for r in stats.collect()}
+            F.sum("dist").alias("total"), *[F.avg(F.col("curve")[i]).alias(f"m{i}") for i in range(dim)])
+        clusters = stats.collect()
+        found = {r["cluster"]: [r[f"m{i}"] for i in range(dim)] for r in clusters}
+        total = sum(r["total"] for r in sorted(clusters))
         new = []
         for j in range(k):
             if j in found:
@@ -215,6 +218,8 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
                 new.append(list(map(float, far["curve"])))
         moved = max(abs(a - b) for c_old, c_new in zip(centers, new) for a, b in zip(c_old, c_new))
         centers = new
-        if moved <= 1e-12:
+        # Means of large ratios carry rounding noise, so they may never stand still.
+        if moved <= 1e-12 or total >= least:
             break
+        least = total
     return _assign(rows, centers).select("FileName", "IDLink", "cluster", "dist")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import attach_scalar, numbered, spread, stage, top_k_per_group
+from newsfacets.operators.common import attach_scalar, materialize_small, maybe_broadcast, numbered, spread, stage, top_k_per_group
 
 BEST = 10
 # How soon repeats of a word stop to count, and how much long headlines are held back.
 SATURATION = 1.2
 LENGTH_SHARE = 0.75
+# Most words of search texts that are sent to all executors, where they meet the index in place.
+BROADCAST_TERMS = 200_000
 
 
 def write_index(news: DataFrame, path: str) -> None:
@@ -48,9 +50,10 @@ def search(spark: SparkSession, path: str, texts: DataFrame, k: int = BEST) -> D
     terms = attach_scalar(asked.select("query", F.explode(F.array_distinct(word_tokens(F.col("search_text")))).alias("word"))
                           .join(words, "word"), totals)
     rarity = F.log(1 + (F.col("n") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    terms = terms.select("query", "word", (rarity * (SATURATION + 1)).alias("gain"), "mean_len")
+    terms = maybe_broadcast(*materialize_small(
+        terms.select("query", "word", (rarity * (SATURATION + 1)).alias("gain"), "mean_len"), BROADCAST_TERMS))
     length = SATURATION * (1 - LENGTH_SHARE) + SATURATION * LENGTH_SHARE * F.col("len") / F.col("mean_len")
-    scores = (postings.join(terms, "word").groupBy("query", "doc")
+    scores = (spread(postings).join(terms, "word").groupBy("query", "doc")
               .agg(F.round(F.sum(F.col("gain") * F.col("tf") / (F.col("tf") + length)), 6).alias("score")).where("score > 0"))
     best = top_k_per_group(scores, ["query"], [F.desc("score"), F.asc("doc")], k)
     return best.join(asked, "query").join(documents, "doc").select("search_text", "rank", "IDLink", "Headline", "score")

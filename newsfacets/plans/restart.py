@@ -49,12 +49,12 @@ def run_all(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     'skipped' in this call), output folder and the row count of its main table."""
     key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:16]
     base = out_dir.rstrip("/") if out_dir else run_dir(spark, "analysis_restart", stable_key=key)
-    # A changed input file is another input: its analyses run again.
+    # A changed input file is another input, with outputs of its own.
     files = [f for table in INPUTS for f in files_under(spark, table_path(tables_dir, table))]
-    inputs = hashlib.sha1(repr(files).encode()).hexdigest()[:16]
+    base = f"{base}/{hashlib.sha1(repr(files).encode()).hexdigest()[:16]}"
     status = []
     for name, job, main in analyses if analyses is not None else ANALYSES:
-        marker = f"{base}/_done/{name}-{inputs}"
+        marker = f"{base}/_done/{name}"
         if _done(spark, marker):
             status.append((name, "skipped", f"{base}/{name}/{main}"))
             continue

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsfacets.functions.text import (
     bow_terms, clean_text, normalize_headline, space_pieces, stop_word_pattern, word_tokens,
 )
 from newsfacets.operators.bag_of_words import stop_pattern_from
+from newsfacets.plans.catalog import REPORTS
 from newsfacets.sources.tables import read_stop_words
 
 
@@ -64,3 +66,9 @@ def test_stop_words_with_repeats_give_same_pattern(spark, data_root):
     words_odd = {r.word for r in read_stop_words(spark, odd).collect()}
     words = {r.word for r in read_stop_words(spark, clean).collect()}
     assert stop_word_pattern(words_odd) == stop_word_pattern(words_odd | words) or words_odd >= words
+
+
+@pytest.mark.parametrize("report, steps", [("bow_vocabulary", 7), ("word_popularity_effect", 2)])
+def test_each_text_is_cleaned_once(spark, sf001, report, steps):
+    plan = REPORTS[report](spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") <= steps
