@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from newsfacets.llm.words import slices
+from newsfacets.llm.words import arrow_batches, slices
 from newsfacets.operators.common import stage
 from newsfacets.sources.tables import table_path
 
@@ -31,6 +31,9 @@ END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a Python worker remembers.
 CACHE_WORDS = 700_000
+# Text that is tokenised at once, and rows that Spark hands to a worker at once: both bound its memory.
+STEP_BYTES = 1 << 20
+BATCH_ROWS = 1000
 
 
 class _Places(dict):
@@ -54,6 +57,8 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str, end_id: int = END_ID, cache_words: int = CACHE_WORDS):
+        # Spark already runs a worker per core; threads of the tokenizer would only take memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._cache_words = cache_words
         self._tokenizer = Tokenizer.from_str(definition)
         self._special = {i: t.content for i, t in self._tokenizer.get_added_tokens_decoder().items()}
@@ -169,7 +174,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
         kept["words"] = words
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", STEP_BYTES):
                 ids, starts = words.ids(part.column("text").cast(pa.binary()).to_pylist())
                 lengths = np.diff(starts)
                 pieces = -(-lengths // size)
@@ -194,8 +199,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
                 yield pa.RecordBatch.from_pydict(columns)
 
     schema = "doc long, piece int, start long, length long, ids_crc32 long, task int, place long"
-    pieces = stage(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-                   .mapInArrow(cut, schema + (", ids array<int>" if keep_ids else "")), "pieces")
+    with arrow_batches(spark, BATCH_ROWS):
+        pieces = stage(docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
+                       .mapInArrow(cut, schema + (", ids array<int>" if keep_ids else "")), "pieces")
     by_task = stage(pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("n")), "lengths")
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     slots = plan(counts, size)

@@ -8,10 +8,12 @@ UTF-8 bytes of an Arrow string column.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The white space that separates words.
@@ -41,6 +43,18 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iter
             yield batch.slice(a, b - a)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Hand Python workers at most ``rows`` rows at once in jobs that run inside this block."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of the texts and each text's start in them (one more entry than texts)."""
     texts = pa.compute.fill_null(texts, "").cast(pa.large_string())

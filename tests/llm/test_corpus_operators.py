@@ -307,3 +307,12 @@ def test_pipeline_stages_keep_the_documents(spark, docs):
         assert done.columns == docs.columns
     texts = [r.text for r in done.select("text").distinct().collect()]
     assert "One two three" in texts or "One  two\tthree" in texts
+
+
+def test_pipeline_from_documents_to_sequences(spark, sf001):
+    got = corpus_pipeline.run(spark, sf001).collect()
+    ends = defaultdict(int)
+    for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == ends[r.sequence_id] and r.offset + r.length <= packing.SEQUENCE_TOKENS
+        ends[r.sequence_id] += r.length
+    assert len({r.doc_id for r in got}) > 50
