@@ -15,6 +15,8 @@ from newsfacets.operators.common import materialize_small, maybe_broadcast, stag
 from newsfacets.sources.tables import table_path
 
 WINDOW_LINES = 3
+# A line of these alone is blank; Windows ends lines with a carriage return before the newline.
+BLANKS = " \t\r\v\f"
 # Largest table of documents with removed lines sent to all executors.
 BROADCAST_ROWS = 1_000_000
 
@@ -23,7 +25,7 @@ def line_windows(docs: DataFrame, id_col: str, text_col: str, size: int) -> Data
     """One row per window: the document's id and place in its file, the numbers of the window's
     first and last line, and its hash in two parts."""
     lines = F.filter(F.transform(F.split(F.col(text_col), "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"))),
-                     lambda x: F.trim(x["line"]) != "")
+                     lambda x: F.btrim(x["line"], F.lit(BLANKS)) != "")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64("_metadata.file_path").alias("file"),
                        F.col("_metadata.row_index").alias("place"), lines.alias("lines")).where(F.size("lines") >= size)
     part = lambda i: [F.get("lines", i + k)["line"] for k in range(size)]

@@ -316,3 +316,11 @@ def test_pipeline_from_documents_to_sequences(spark, sf001):
         assert r.offset == ends[r.sequence_id] and r.offset + r.length <= packing.SEQUENCE_TOKENS
         ends[r.sequence_id] += r.length
     assert len({r.doc_id for r in got}) > 50
+
+
+def test_blank_lines_of_any_kind_stay(spark):
+    texts = ["one\r\n\r\n\r\n\r\ntwo\r\n", "three\r\n\r\n\r\n\r\nfour\r\n", "five\n\t\n\t\n\t\nsix", "seven\n\t\n\t\n\t\neight"]
+    path = tempfile.mkdtemp(prefix="lines-") + "/documents.parquet"
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    got = line_dedup.without_repeated_lines(spark.read.parquet(path)).collect()
+    assert [r.text for r in sorted(got)] == texts
