@@ -292,6 +292,36 @@ def test_main_text_without_an_article_is_whole():
     assert [b for b in got if "Link" not in b] == blocks * 2 and not {f"Link number {k}" for k in range(2, 6)} & set(got)
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-advertising">{}</article>',
+    '<div class="content with-sidebar">{}<div class="sidebar"><p>No text of the article.</p></div></div>',
+    '<div class="page sticky-header"><div class="header">No</div>{}</div><div class="site-footer">No</div>',
+    '<div class="page has-comments">{}<ol class="comment-list">' + "<li><p>No comment is part of it.</p></li>" * 90 + "</ol></div>",
+    '<div class="ad"><p>No advert that is never closed.</p><article>{}</article>',
+])
+def test_names_alone_do_not_remove_the_article(page):
+    """Pages made up for the test."""
+    blocks = ["A title", *("A paragraph of the article, with all of its words. " * k for k in (5, 1, 7))]
+    html = "<h1>A title</h1>" + "".join(f"<p>{b}</p>" for b in blocks[1:])
+    got = main_text.main_text(f"<html><head><title>No</title></head><body>{page.format(html)}</body></html>").split("\n\n")
+    assert got == [b.strip() for b in blocks]
+
+
+def test_a_head_without_end_and_named_links_lose_no_text():
+    text = "A paragraph long enough to be the text of the page. " * 4
+    assert main_text.main_text(f"<html><head><title>No</title><body><div>{text}</div>") == text.strip()
+    assert main_text.main_text(f"<html><head><title>No</title><p>{text}") == text.strip()
+    assert main_text.main_text('<p>As <a class="related" href=/>this study</a> shows.</p>') == "As this study shows."
+
+
+def test_repeated_and_very_long_pages(spark):
+    long = "<article>" + "<p>word &amp; word</p>" * 50_000 + "</article>"
+    made = spark.createDataFrame([(1, "u", long, 0), (1, "u", long, 0), (None, None, " ", 1)],
+                                 "page_id long, url string, html string, n_chars int")
+    assert sorted(r.n_chars for r in main_text.extract_main_text(made).collect()) == [0] + [13 * 50_000 - 2] * 2
+    assert main_text.extract_main_text(made.limit(0)).count() == 0
+
+
 def test_a_short_article_does_not_replace_the_main_text():
     teaser, text = "A short text of its own. " * 8, ["m" * 500, "n" * 40, "o" * 500]
     page = f"<main>{''.join(f'<p>{p}</p>' for p in text)}<article><p>{teaser}</p></article></main>"
