@@ -7,6 +7,9 @@ distance (multi-sequence order).  How many it visits is set by the target recall
 on vectors turned by exactly the threshold angle, the hardest links there are.  Vectors
 that meet in a cell are compared exactly; the components of these candidates are then
 compared in full, so every link inside a component counts, found by the index or not.
+
+Vectors of different lengths have no cosine.  Each length has cells of its own, and
+codebooks of its own if it has vectors for more than one cell.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +66,16 @@ def nearest_cells(unit: np.ndarray, books: list[np.ndarray], visits: int) -> np.
     return order[0][np.arange(len(unit))[:, None], i[best]] * k + order[1][np.arange(len(unit))[:, None], j[best]]
 
 
+def centres_for(rows: int) -> int:
+    """Centres of each of the two codebooks for ``rows`` vectors."""
+    return int(min(max(round((rows / CELL_ROWS) ** 0.5), 1), MAX_CENTRES))
+
+
 def fit_index(sample: np.ndarray, rows: int, threshold: float, recall: float) -> tuple[list[np.ndarray], int]:
     """Codebooks for ``rows`` vectors, and the cells to visit so that, of vectors at the
     threshold angle, at least ``recall`` of pairs meet in the cell of one of them."""
     rng = np.random.default_rng(0)
-    k = int(np.clip(round((rows / CELL_ROWS) ** 0.5), 1, min(MAX_CENTRES, len(sample))))
+    k = min(centres_for(rows), len(sample))
     half = sample.shape[1] // 2
     books = [_centres(sample[:, :half], k, rng), _centres(sample[:, half:], k, rng)]
     query = sample[rng.choice(len(sample), min(len(sample), 2000), replace=False)]
@@ -90,8 +99,8 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     this one is at least ``threshold``), ``component_id`` (smallest id reachable by links)
     and ``kept`` (whether that is its own id).
 
-    Null and zero vectors, vectors holding a null, NaN or infinity, and vectors of another
-    length than most link with nothing.  Equal vectors are compared once and counted each;
+    Null and zero vectors and vectors holding a null, NaN or infinity link with nothing;
+    others link with vectors of their own length only.  Equal vectors are compared once and counted each;
     rows that repeat an id and a vector link with each other.  Other columns are ignored.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("vec"),
@@ -99,20 +108,9 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     norm = F.sqrt(F.aggregate("values", F.lit(0.0), lambda s, x: s + x * x))
     good = F.coalesce((F.size("values") > 0) & F.forall("values", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
                       & (norm > 0) & (norm < float("inf")), F.lit(False))
-    lengths = rows.where(good).groupBy(F.size("values").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    good = good & (F.size("values") == (lengths["n"] if lengths else 0))
     classes = stage(rows.where(good).groupBy("values").agg(F.min("vec").alias("vec"), F.count(F.lit(1)).alias("copies"))
                     .withColumn("row", F.monotonically_increasing_id()), "vectors")
-    total = classes.count()
-    if total > 1:
-        share = min(1.0, SAMPLE_ROWS / total)
-        sample = (classes.where(F.pmod(F.xxhash64(F.lit("sample"), "row"), F.lit(1 << 30)) < int(share * (1 << 30)) + 1)
-                  .select("values").limit(2 * SAMPLE_ROWS).toPandas()["values"])
-        sample = np.stack(sample.to_numpy()) if len(sample) else np.eye(1, lengths["n"])
-        sample /= np.linalg.norm(sample, axis=1)[:, None]
-        found = _links(classes, *fit_index(sample, total, threshold, recall), threshold)
-    else:
-        found = classes.select("row", F.lit(0).cast("long").alias("links"), F.col("row").alias("component")).limit(0)
+    found = _links(classes, _indexes(classes, threshold, recall), threshold)
     lowest = (found.join(classes.select("row", "vec"), "row").groupBy("component")
               .agg(F.min("vec").alias("component_id")))
     solved = (classes.join(found.join(lowest, "component"), "row", "left")
@@ -126,23 +124,45 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
             .withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id"))))
 
 
-def _links(classes: DataFrame, books: list[np.ndarray], visits: int, threshold: float) -> DataFrame:
+def _indexes(classes: DataFrame, threshold: float, recall: float) -> dict[int, tuple[list[np.ndarray], int]]:
+    """Codebooks and cells to visit for each length of vectors that needs more than one cell."""
+    length = F.size("values")
+    found = {}
+    # A length needs thousands of vectors to get here, so there are few.
+    for n, rows in classes.groupBy(length).count().where(F.col("count") > CELL_ROWS).collect():
+        if centres_for(rows) == 1:
+            continue
+        share = min(1.0, SAMPLE_ROWS / rows)
+        sample = (classes.where((length == n) & (F.pmod(F.xxhash64(F.lit("sample"), "row"), F.lit(1 << 30))
+                                                 < int(share * (1 << 30)) + 1))
+                  .select("values").limit(2 * SAMPLE_ROWS).toPandas()["values"])
+        sample = np.stack(sample.to_numpy())
+        found[n] = fit_index(sample / np.linalg.norm(sample, axis=1)[:, None], rows, threshold, recall)
+    return found
+
+
+def _links(classes: DataFrame, indexes: dict[int, tuple[list[np.ndarray], int]], threshold: float) -> DataFrame:
     """Per linked row: the vectors it links with, copies included, and its component."""
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
-                unit = list_rows(part.column("values"), np.float64)
-                unit = unit / np.linalg.norm(unit, axis=1)[:, None]
-                cells = nearest_cells(unit, books, visits)
-                n = cells.shape[1]
-                values = pa.array(np.repeat(unit.astype(np.float32), n, 0).ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cells.ravel().astype(np.int64)), pa.array(np.repeat(part.column("row").to_numpy(), n)),
-                     pa.array(np.tile(np.arange(n) == 0, len(unit)).astype(np.int32)),
-                     pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, unit.shape[1], np.int32)), values)],
-                    names=["cell", "row", "home", "unit"])
+                lengths = pc.list_value_length(part.column("values")).to_numpy()
+                for length in np.unique(lengths).tolist():
+                    yield placed(part.filter(pa.array(lengths == length)), length)
+
+    def placed(part: pa.RecordBatch, length: int) -> pa.RecordBatch:
+        unit = list_rows(part.column("values"), np.float64)
+        unit = unit / np.linalg.norm(unit, axis=1)[:, None]
+        cells = nearest_cells(unit, *indexes[length]) if length in indexes else np.zeros((len(unit), 1), np.int64)
+        n = cells.shape[1]
+        values = pa.array(np.repeat(unit.astype(np.float32), n, 0).ravel())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(cells.ravel().astype(np.int64) + length * MAX_CENTRES ** 2), pa.array(np.repeat(part.column("row").to_numpy(), n)),
+             pa.array(np.tile(np.arange(n) == 0, len(unit)).astype(np.int32)),
+             pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, length, np.int32)), values)],
+            names=["cell", "row", "home", "unit"])
 
     # Single precision narrows the candidates; the margin covers its rounding.
     margin = threshold - 1e-4

@@ -123,6 +123,18 @@ def test_embedding_links(spark, monkeypatch):
     assert all(got[1000 + i][1:] == (0, 1000 + i, True) for i in range(len(bad)))
 
 
+def test_vectors_of_several_lengths(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "CELL_ROWS", 20)
+    rng = np.random.default_rng(3)
+    x = [v + rng.normal(size=n) * 0.1 for n, k in ((16, 60), (9, 50), (3, 4), (1, 1)) for v in rng.normal(size=(k, n)) for _ in "ab"]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    made = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(embedding_dedup.near_duplicate_vectors(made, recall=1.0).collect())
+    links, root = _groups([v / np.linalg.norm(v) for v in x], lambda a, b: len(a) == len(b) and a @ b >= 0.9)
+    assert [(r.n_links, r.component_id) for r in got] == list(zip(links, root)) and sum(links[120:220]) > 60
+    assert embedding_dedup.near_duplicate_vectors(made.limit(0)).count() == 0
+
+
 def test_packing_round_trip(docs, empty):
     definition = packing.read_tokenizer()
     packed = packing.pack_documents(docs, definition, size=64, keep_ids=True, cache_words=10).collect()
