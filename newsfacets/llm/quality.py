@@ -25,9 +25,11 @@ WIDTH = 8
 STEP = 4
 # Places in a chunk; its last filters reach into the next chunk.
 CHUNK = 64
-# Labelled documents of each class that the network is fitted on, and the longest of them.
+# Labelled documents of each class that the network is fitted on; characters of each that it learns
+# from, and the pieces that a longer one gives them in.
 SAMPLE_PER_CLASS = 1500
 SAMPLE_CHARS = 20_000
+SAMPLE_PIECES = 20
 PASSES = 12
 # Text bytes scored at once.
 BATCH_BYTES = 1 << 20
@@ -115,9 +117,17 @@ class ByteNetwork:
         return self
 
 
+def learnt_part(text: Column) -> Column:
+    """The text, or of one longer than ``SAMPLE_CHARS`` equal pieces from its start to its end."""
+    piece = SAMPLE_CHARS // SAMPLE_PIECES
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda k: F.substring(
+        text, (k.cast("long") * (F.char_length(text) - piece) / (SAMPLE_PIECES - 1)).cast("int") + 1, F.lit(piece)))
+    return F.when(F.char_length(text) > SAMPLE_CHARS, F.array_join(pieces, "")).otherwise(text)
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ByteNetwork:
-    """Fit on about ``per_class`` documents of each class, of at most ``SAMPLE_CHARS`` characters, drawn by
-    a hash of their id.  ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1); rows with
+    """Fit on about ``per_class`` documents of each class, drawn by a hash of their id, whatever their
+    length; of very long ones on the pieces that ``learnt_part`` gives.  ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1); rows with
     a null in either are not learnt from.  Without labels every text scores one half."""
     labels = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("doc_id is not null and quality in (0, 1)")
     sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
@@ -127,8 +137,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_
         return network
     share = F.when(F.col("quality") == 1, min(1.0, per_class / sizes.get(1, 1))).otherwise(min(1.0, per_class / sizes.get(0, 1)))
     drawn = labels.where(F.pmod(F.xxhash64(F.lit("quality"), "doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    sample = (docs.select("doc_id", "text").where(F.char_length("text") <= SAMPLE_CHARS)
-              .join(F.broadcast(drawn), "doc_id").select("text", "quality").orderBy(F.xxhash64("text"), "quality").toArrow())
+    sample = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+              .select(learnt_part(F.col("text")).alias("text"), "quality").orderBy(F.xxhash64("text"), "quality").toArrow())
     if not sample.num_rows:
         network.params[1][:] = 0
         return network
