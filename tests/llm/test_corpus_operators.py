@@ -51,6 +51,12 @@ def empty(spark):
     return spark.read.parquet(path)
 
 
+def _written(spark, rows, schema):
+    path = tempfile.mkdtemp(prefix="made-") + "/rows.parquet"
+    spark.createDataFrame(rows, schema).repartition(3).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _groups(texts, same):
     """Links and smallest reachable place of each text, comparing all pairs."""
     n, root = [0] * len(texts), list(range(len(texts)))
@@ -237,7 +243,7 @@ def test_repeated_lines(docs, empty):
 def test_mixture_meets_targets(docs, empty, spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 60)), rng.choice(["a", "b", "b", "b", "c", None])) for i in range(600)]
-    made = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    made = _written(spark, rows, "doc_id long, text string, source string")
     got = mixing.mixed(made).select("row.*", "size", "target", "copies").toPandas()
     sums = got.assign(taken=got["size"] * got["copies"]).groupby(got.source.fillna("~")).agg(
         size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
@@ -255,6 +261,46 @@ def test_mixture_meets_targets(docs, empty, spark):
     assert mixing.mixed(docs).count() == docs.count() and mixing.mixed(empty).count() == 0
 
 
+def test_documents_are_drawn_by_their_words(spark):
+    sizes, sources = [1, 2, 3, 5, 8, 8, 12, 20, 30, 90] * 20, 40
+    rows = [(None, "w " * n, f"s{k}") for k in range(sources) for n in sizes]
+    made = _written(spark, rows, "doc_id long, text string, source string")
+    taken = mixing.mixed(made, weights=(1,), ratio=0.7).toPandas()
+    certain, level = set(), 0.0
+    while True:  # the longest documents are certain, the others share the rest
+        rest = 0.7 * sum(sizes) - sum(n for n in sizes if n in certain)
+        level = rest / sum(n * n for n in sizes if n not in certain)
+        more = {n for n in sizes if level * n >= 1} - certain
+        if not more:
+            break
+        certain |= more
+    share = taken.groupby("size").copies.mean()
+    assert certain and all(share[n] == 1 for n in certain)
+    assert all(abs(share[n] - level * n) < 0.07 for n in set(sizes) - certain)
+    words = (taken["size"] * taken.copies).groupby(taken.row.map(lambda r: r["source"])).sum()
+    assert (words - 0.7 * sum(sizes)).abs().max() <= 15
+
+
+def test_rows_without_ids_are_drawn_one_by_one(spark):
+    made = _written(spark, [(None, "w " * 20, s) for s in "abc" for _ in range(200)], "doc_id long, text string, source string")
+    got = mixing.mixed(made).toPandas()
+    words = (got["size"] * got.copies).groupby(got.row.map(lambda r: r["source"])).sum()
+    assert ((words - got.groupby(got.row.map(lambda r: r["source"])).target.first()).abs() <= 10).all()
+
+
+def test_quality_is_learnt_from_long_texts(spark):
+    """Labels and texts made up for the test; all texts are too long to be learnt from whole."""
+    rng = random.Random(5)
+    text = lambda good: " ".join(rng.choice(WORDS if good else ["$$$", "buy!!", "4U", "click>>"]) for _ in range(9000))
+    rows = [(i, text(i % 2)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    scores = quality.fit_quality(docs, labels).scores(pa.array([t for _, t in rows[40:]]))
+    assert min(scores[1::2]) > max(scores[::2])
+    part = docs.select(F.char_length(quality.learnt_part(F.col("text")))).distinct().collect()
+    assert [r[0] for r in part] == [quality.SAMPLE_CHARS]
+
+
 def test_language_and_quality_held_out(spark, sf01, docs, empty):
     found = language_id.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
