@@ -225,6 +225,34 @@ def test_similar_passages_behind_a_common_phrase(spark):
     assert all(left[i] == t[:a] + t[b:] for (i, t), (a, b) in zip(rows, places) if i % 3 == 2)
 
 
+def test_similar_passages_are_found_like_by_brute_force(spark):
+    rng = random.Random(12)
+    pairs = []
+    for k in range(120):
+        a = [f"q{k}x{i}" for i in range(rng.randint(40, 140))]
+        b = list(a)
+        for _ in range(rng.randint(0, len(a) // 35)):
+            b[rng.randrange(len(b))] = f"e{rng.random()}"
+        pairs.append([" ".join(a), " ".join(b)])
+    docs, _, _ = _planted(spark, pairs)
+    alike = [len(_shingles(a) & _shingles(b)) >= 0.8 * len(_shingles(a) | _shingles(b)) for a, b in pairs]
+    found = {r.doc_id // 2 for r in passage_dedup.repeated_passages(docs).collect() if not r.kept}
+    want = {k for k, same in enumerate(alike) if same}
+    assert 60 < len(want) < 120 and len(want & found) >= 0.99 * len(want)
+
+
+def test_edited_paragraphs_collide_in_a_band():
+    """A changed word at the end of a paragraph leaves 8 of its 14 different shingles."""
+    met = 0
+    for k in range(400):
+        words = [f"b{k}x{i}" for i in range(15)]
+        _, hashes, _, _, first = passage_dedup.words(pa.array([" ".join(words), " ".join(words[:12] + ["new"] + words[13:])]))
+        sets, begin = passage_dedup.shingles(hashes, first)
+        met += any(key[0] == key[1] for key, _ in passage_dedup.band_keys(sets, begin[:2]))
+    chance = 1 - (1 - (8 / 14) ** passage_dedup.BAND_HASHES) ** passage_dedup.BANDS
+    assert abs(met / 400 - chance) < 0.1
+
+
 def test_short_texts_have_paragraphs_whatever_follows_them():
     short = " ".join(f"s{i}" for i in range(22))
     for k in range(30):
