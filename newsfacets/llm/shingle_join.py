@@ -200,12 +200,16 @@ def _links(rows: DataFrame, texts: DataFrame, candidates: DataFrame, threshold:
 
 
 def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicates`` keeps: one document of each component."""
-    dropped = stage(near_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-                    .select(F.col(id_col).alias("id"), F.col("text_key").alias("key")).distinct(), "dropped")
+    """The rows of ``docs`` that ``near_duplicates`` keeps: one document of each component.
+
+    The ids and digests of the others are looked up where the texts lie, so texts move only
+    when there are too many of them to send to all executors."""
+    dropped, small = materialize_small(near_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+                                       .select(F.col(id_col).alias("id"), F.col("text_key").alias("key")).distinct(),
+                                       BROADCAST_TEXTS)
     return (docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"),
                         F.md5(F.trim(squeezed(F.col(text_col)))).alias("key"))
-            .join(dropped, ["id", "key"], "left_anti").select("row.*"))
+            .join(maybe_broadcast(dropped, small), ["id", "key"], "left_anti").select("row.*"))
 
 
 def document_links(spark: SparkSession, tables_dir: str) -> DataFrame:
