@@ -29,6 +29,8 @@ RESERVE_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 FILE_PLACE = ("_metadata.file_path", "_metadata.row_index")
 # Largest table of repeated digests (8 bytes each) sent to all executors.
 BROADCAST_DIGESTS = 5_000_000
+# Largest table of places of dropped rows (16 bytes each) sent to all executors.
+BROADCAST_PLACES = 2_000_000
 
 
 @contextmanager
@@ -120,12 +122,14 @@ def _other_texts(located: DataFrame, groups: DataFrame, digest: Callable[[Column
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` (read from Parquet files) that ``exact_duplicates`` keeps."""
-    dropped = stage(exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
-                    .select("file", "place"), "dropped")
+    """The rows of ``docs`` (read from Parquet files) that ``exact_duplicates`` keeps.
+
+    Texts move only when too many rows are dropped to send their places to all executors."""
+    dropped, small = materialize_small(exact_duplicates(docs, id_col, text_col).where(~F.col("kept"))
+                                       .select("file", "place"), BROADCAST_PLACES)
     file, place = FILE_PLACE
     return (docs.select(F.struct("*").alias("row"), F.xxhash64(file).alias("file"), F.col(place).alias("place"))
-            .join(dropped, ["file", "place"], "left_anti").select("row.*"))
+            .join(maybe_broadcast(dropped, small), ["file", "place"], "left_anti").select("row.*"))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
