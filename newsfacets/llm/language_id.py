@@ -31,6 +31,8 @@ RUN_TEXTS = 500
 # Labelled documents of each language that the machines are fitted on.
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
+# Least score at which a text counts as being in a language. Short sentences and texts in two languages score above it.
+MIN_SCORE = 0.4
 
 # Letters in lower case, anything else in ASCII as a space; bytes of other letters as they are.
 LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint32)
@@ -162,16 +164,17 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
-def recognised(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose language can be told: those with a letter in their text.
+def recognised(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose language can be told: those with a letter in their text and a
+    predicted language that scores ``min_score`` or more.
 
-    The classifier gives each of them one of the labelled languages and rejects none; without
-    any label there is no classifier, and the same rows stay."""
+    This leaves out texts such as encoded data or random letters, which resemble none of the
+    labelled languages.  Without any label there is no classifier, and all texts with a letter stay."""
     model = fit_languages(docs)
     if model is None:
         return docs.where(has_letter(F.col("text")))
-    return (docs.select(F.struct("*").alias("row"), language(model, F.col("text"))["lang"].alias("lang"))
-            .where(F.col("lang") != UNDETERMINED).select("row.*"))
+    return (docs.select(F.struct("*").alias("row"), language(model, F.col("text")).alias("found"))
+            .where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= min_score)).select("row.*"))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -343,6 +343,15 @@ def test_language_and_quality_held_out(spark, sf01, docs, empty):
     assert alone[0] == pytest.approx(together[2]) and together[0] == together[1]
 
 
+def test_texts_in_no_language_are_rejected(spark, sf01):
+    rng = random.Random(6)
+    labelled = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text", "lang")
+    letters = ["".join(rng.choice("bcdfghjklmnpqrstvwxz") for _ in range(n)) for n in (200, 3000)]
+    made = spark.createDataFrame([(-k, t, None) for k, t in enumerate(letters, 1)], labelled.schema)
+    kept = {r.doc_id for r in language_id.recognised(labelled.unionByName(made)).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in labelled.where(language_id.has_letter(F.col("text"))).collect()}
+
+
 @pytest.mark.parametrize("label", [None, "und"])
 def test_documents_without_labels_are_kept(spark, docs, label):
     unlabelled = docs.withColumn("lang", F.lit(label).cast("string"))
