@@ -151,7 +151,9 @@ def _candidates(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
         buckets.append(level.join(large, "path", "left_anti"))
         pick = [F.pmod(F.xxhash64("path", F.lit(j)), F.lit(MIN_HASHES)).cast("int") for j in (0, 1)]
         again = F.pmod(F.xxhash64("path", F.lit("again")), F.lit(4)) == 0
-        level = stage(level.join(large, "path").join(texts.select("row", "mins"), "row")
+        # Only texts of large buckets need their min-hashes again; few of them are looked up where those lie.
+        crowded, few = materialize_small(level.join(large, "path"), BROADCAST_TEXTS)
+        level = stage(texts.select("row", "mins").join(maybe_broadcast(crowded, few), "row")
                       .select("row", F.explode(F.when(again, F.array(*[child(F.col("path"), k) for k in pick]))
                                                .otherwise(F.array(child(F.col("path"), pick[0])))).alias("path")), "paths")
     buckets.append(level)
