@@ -31,7 +31,8 @@ RUN_TEXTS = 500
 # Labelled documents of each language that the machines are fitted on.
 SAMPLE_PER_LANGUAGE = 1000
 UNDETERMINED = "und"
-# Least score at which a text counts as being in a language. Short sentences and texts in two languages score above it.
+# Least score at which a text counts as being in a language. Random letters mostly score below it, but so do a few
+# real texts that are very short or in two languages.
 MIN_SCORE = 0.4
 
 # Letters in lower case, anything else in ASCII as a space; bytes of other letters as they are.
@@ -168,8 +169,9 @@ def recognised(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` whose language can be told: those with a letter in their text and a
     predicted language that scores ``min_score`` or more.
 
-    This leaves out texts such as encoded data or random letters, which resemble none of the
-    labelled languages.  Without any label there is no classifier, and all texts with a letter stay."""
+    This leaves out texts such as random letters, which resemble none of the labelled languages,
+    and now and then a very short text or one in two languages; a lower ``min_score`` keeps
+    more of these.  Without any label there is no classifier, and all texts with a letter stay."""
     model = fit_languages(docs)
     if model is None:
         return docs.where(has_letter(F.col("text")))
