@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from newsfacets.session import committed_numbers
 from newsfacets.sources.tables import NEWS_SCHEMA
 from newsfacets.streaming.bursts import BurstTable, news_bursts
 from newsfacets.streaming.first_hour import first_hour_measures
@@ -94,3 +95,20 @@ def test_first_hour_whichever_stream_runs_ahead(spark, ahead):
         streams = [read_stream(spark, f"{folder}/{name}", spark.createDataFrame([], s).schema) for name, s in schemas.items()]
         found = first_hour_measures(*streams, f"{folder}/table", f"{folder}/checkpoint")
     assert sorted((r[0], str(r[1]), str(r[2]), *r[3:]) for r in map(tuple, found.collect())) == want and len(want) > 20
+
+
+def test_rows_wait_only_while_a_partner_may_come(spark):
+    at = lambda m: START + dt.timedelta(minutes=m)
+    folder = tempfile.mkdtemp(prefix="waiting-")
+    schemas = {"news": "IDLink long, Source string, Topic string, PublishDate timestamp_ntz",
+               "measures": "IDLink long, Platform string, measured_at timestamp_ntz, level long"}
+    for low in (0, 2000):
+        rows = {"news": [(i, "s", "t", at(i)) for i in range(low, low + 2000)],
+                "measures": [(i, "F", at(i + 20), i) for i in range(low, low + 2000)]}
+        for name, schema in schemas.items():
+            spark.createDataFrame(rows[name], schema).write.mode("append").parquet(f"{folder}/{name}")
+        streams = [read_stream(spark, f"{folder}/{name}", spark.createDataFrame([], s).schema) for name, s in schemas.items()]
+        found = first_hour_measures(*streams, f"{folder}/table", f"{folder}/checkpoint")
+        last = max(committed_numbers(spark, f"{folder}/table_waiting", "batch_id"))
+        assert 0 < spark.read.parquet(f"{folder}/table_waiting/batch_id={last}").count() < 150
+    assert found.count() == found.distinct().count() == 4000
