@@ -12,6 +12,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from newsfacets.operators import word_sets
 from newsfacets.operators.reach import add_summaries, outlet_reach, read_summaries
 from newsfacets.operators.search import search, write_index
 from newsfacets.operators.totals import news_totals
@@ -53,6 +54,14 @@ def test_word_sets_of_any_size(spark):
     assert topic_word_rules(_news(spark, []), spark.createDataFrame([], STOP_WORDS_SCHEMA)).count() == 0
 
 
+def test_sets_are_counted_in_parts_and_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(word_sets, "SETS_AT_ONCE", 3)
+    baskets = spark.range(0, 3000, 1, 7).selectExpr("'t' AS topic", "filter(array('a', 'b', 'c', 'd', 'x'), (w, i) -> id % (i + 1) = 0) AS words")
+    sets = list(combinations("abcd", 2))
+    got = {sets[r["set"]]: r["n"] for r in word_sets._held_together(baskets, {"t": sets}).collect()}
+    assert got == {s: sum(all(i % ("abcd".index(w) + 1) == 0 for w in s) for i in range(3000)) for s in sets}
+
+
 def test_reach_from_stored_summaries(spark, sf01):
     news = read_news(spark, sf01)
     path = tempfile.mkdtemp(prefix="reach-") + "/summaries"
