@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators import bag_of_words as bow
 from newsfacets.operators import models
-from newsfacets.operators.common import pearson, skew_join
+from newsfacets.operators.common import pearson, skew_join, spread
 from newsfacets.operators.cooccurrence import pmi
 from newsfacets.operators.frequency import frequent_words, word_counts
 from newsfacets.plans import jobs, restart, stream_reports
@@ -180,3 +180,6 @@ def test_shared_folder_without_a_setting(spark):
     assert shared_dir(spark)
 
 
+def test_many_rows_are_dealt_to_more_tasks(spark):
+    assert spread(spark.range(0, 1_300_000, 1, 4)).rdd.getNumPartitions() == 13
+    assert spread(spark.range(0, 1_300_000, 1, 20)).rdd.getNumPartitions() == 20
