@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from newsfacets.functions.feedback import levels, platform_of, sentinel_as_zero, topic_of
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import spread, stage
+from newsfacets.operators.common import TASK_ROWS, spread, stage
 from newsfacets.sources.tables import N_SLICES, TOPICS
 
 
@@ -181,6 +181,12 @@ def _assign(rows: DataFrame, centers: list[list[float]]) -> DataFrame:
     return rows.withColumn("cluster", best).withColumn("dist", F.array_min(arr))
 
 
+def curve_vectors(rows: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The curves as ``features``, a bounded number in each task: stored curves are a small part
+    of the size that they have in memory, where the fit keeps them."""
+    return spread(rows.select("curve"), task_rows).select(array_to_vector("curve").alias("features"))
+
+
 def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
     """k-means of the curves to a fixed point: centroids equal the mean curve of their rows
     and every row sits with a nearest centroid.
@@ -197,8 +203,7 @@ def cluster_curves(rows: DataFrame, k: int = 5, seed: int = 5) -> DataFrame:
         return rows.select("FileName", "IDLink", F.lit(None).cast("int").alias("cluster"),
                            F.lit(None).cast("double").alias("dist"))
     k = rows.select("curve").distinct().limit(k).count()
-    vec = rows.select(array_to_vector("curve").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, initMode="k-means||").fit(curve_vectors(rows))
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     dim = N_SLICES
     least = float("inf")

@@ -183,3 +183,9 @@ def test_shared_folder_without_a_setting(spark):
 def test_many_rows_are_dealt_to_more_tasks(spark):
     assert spread(spark.range(0, 1_300_000, 1, 4)).rdd.getNumPartitions() == 13
     assert spread(spark.range(0, 1_300_000, 1, 20)).rdd.getNumPartitions() == 20
+
+
+def test_tasks_of_the_curve_fit_are_bounded(spark):
+    path = tempfile.mkdtemp(prefix="curves-")
+    spark.range(0, 1000, 1, 1).select(F.array(F.col("id").cast("double")).alias("curve")).write.mode("overwrite").parquet(path)
+    assert models.curve_vectors(spark.read.parquet(path), task_rows=50).rdd.getNumPartitions() == 20
