@@ -189,3 +189,10 @@ def test_tasks_of_the_curve_fit_are_bounded(spark):
     path = tempfile.mkdtemp(prefix="curves-")
     spark.range(0, 1000, 1, 1).select(F.array(F.col("id").cast("double")).alias("curve")).write.mode("overwrite").parquet(path)
     assert models.curve_vectors(spark.read.parquet(path), task_rows=50).rdd.getNumPartitions() == 20
+
+
+def test_terms_are_counted_where_their_document_is(spark):
+    docs = spark.createDataFrame([(1, 5, ["bank", "rate", "bank"]), (2, 5, []), (3, 6, None)], "doc_no long, IDLink long, terms array<string>")
+    counts = bow.term_counts(docs)
+    assert sorted(map(tuple, counts.collect())) == [(1, 5, "bank", 2), (1, 5, "rate", 1)]
+    assert "Exchange" not in counts._jdf.queryExecution().toString()
