@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import re
 import tempfile
@@ -184,6 +185,15 @@ def test_repeated_passages(docs, empty):
     assert passage_dedup.repeated_passages(empty).count() == 0
 
 
+def test_large_steps_of_the_passage_search_do_not_stay(spark, docs):
+    left = lambda: set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/newsfacets/stage/*/*"))
+    before = left()
+    found = passage_dedup.repeated_passages(docs)
+    names = {path.split("/")[-2] for path in left() - before}
+    assert "spans" in names and not names & {"paragraphs", "occurrences", "matches", "pieces"}
+    assert found.count() > 0
+
+
 def _planted(spark, pairs):
     """Documents of made-up words, each pair of passages in two of them, and where the passages lie."""
     rng = random.Random(8)
