@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import re
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from newsfacets.functions.text import DROP_PATTERN, TOKEN_PATTERN, clean_text
 from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators import bag_of_words as bow
 from newsfacets.operators import models
@@ -196,3 +198,10 @@ def test_terms_are_counted_where_their_document_is(spark):
     counts = bow.term_counts(docs)
     assert sorted(map(tuple, counts.collect())) == [(1, 5, "bank", 2), (1, 5, "rate", 1)]
     assert "Exchange" not in counts._jdf.queryExecution().toString()
+
+
+def test_characters_of_words_are_looked_up_not_searched_by_ranges(spark):
+    assert not any(re.search(r"\w-\w", pattern) for pattern in (DROP_PATTERN, TOKEN_PATTERN))
+    every = "".join(map(chr, [*range(1, 0xD800), 0x1F600]))
+    cleaned = spark.createDataFrame([(every,)], "text string").select(clean_text(F.col("text"))).first()[0]
+    assert cleaned == re.sub(r"[^A-Za-z0-9_ \t\n\x0B\f\r]", "", every.replace("-", " "))
