@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from newsfacets.functions.feedback import levels, platform_of, sentinel_as_zero, topic_of
 from newsfacets.functions.text import word_tokens
-from newsfacets.operators.common import TASK_ROWS, spread, stage
+from newsfacets.operators.common import TASK_ROWS, spread, spread_evenly, stage
 from newsfacets.sources.tables import N_SLICES, TOPICS
 
 
@@ -139,8 +139,8 @@ def fit_topic_classifier(train: DataFrame):
 def fit_headline_topics(docs: DataFrame, vocabulary: list[str], k: int = 5, seed: int = 3):
     """LDA over document term counts restricted to ``vocabulary``; returns (vectorizer, lda)."""
     cv = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    counted = stage(cv.transform(_with_terms(cv, docs)).select("features"), "topic_counts")
-    # Every pass takes the whole corpus.
+    # Every pass takes the whole corpus, so equal tasks count: a few files of unequal length leave cores idle.
+    counted = spread_evenly(stage(cv.transform(_with_terms(cv, docs)).select("features"), "topic_counts"))
     lda = LDA(k=k, maxIter=15, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(counted)
     return cv, lda
 

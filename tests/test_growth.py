@@ -15,7 +15,7 @@ from newsfacets.functions.text import DROP_PATTERN, TOKEN_PATTERN, clean_text
 from newsfacets.functions.timeparts import timestamp_text
 from newsfacets.operators import bag_of_words as bow
 from newsfacets.operators import models
-from newsfacets.operators.common import pearson, skew_join, spread
+from newsfacets.operators.common import pearson, skew_join, spread, spread_evenly
 from newsfacets.operators.cooccurrence import pmi
 from newsfacets.operators.frequency import frequent_words, word_counts
 from newsfacets.plans import jobs, restart, stream_reports
@@ -205,3 +205,10 @@ def test_characters_of_words_are_looked_up_not_searched_by_ranges(spark):
     every = "".join(map(chr, [*range(1, 0xD800), 0x1F600]))
     cleaned = spark.createDataFrame([(every,)], "text string").select(clean_text(F.col("text"))).first()[0]
     assert cleaned == re.sub(r"[^A-Za-z0-9_ \t\n\x0B\f\r]", "", every.replace("-", " "))
+
+
+def test_rows_of_uneven_files_are_dealt_evenly(spark):
+    uneven = spark.range(0, 1000, 1, 1).union(spark.range(0, 8, 1, 5))
+    sizes = [r["count"] for r in spread_evenly(uneven, task_rows=100).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) % spark.sparkContext.defaultParallelism == 0 and len(sizes) >= 11 and max(sizes) < 1.2 * min(sizes)
+    assert spread_evenly(uneven, task_rows=2000) is uneven
