@@ -36,21 +36,24 @@ from newsfacets.sources.tables import NEWS_SCHEMA, read_feedback_series, read_ne
 def word_count_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Word counts of titles and headlines overall, per timestamp and per topic.
 
-    The three scopes are one aggregation, stored once as Parquet; the three CSV reports
-    (one folder per field) are written from that table, each globally sorted so that the
-    part files read in order: total by count then word, the others by count within each
-    timestamp or topic.  Returns field, scope, group_value, word, count.
+    All counts are stored as Parquet, beside three CSV reports (one folder per field) whose part
+    files read in order: total by count then word, the others by count within each timestamp or
+    topic.  The counts per timestamp, nearly as many as there are words in the texts, are sorted
+    where they are counted.  Returns field, scope, group_value, word, count.
     """
     out = _out(spark, "word_count_job", out_dir)
-    counts = _write_parquet(fq.word_counts_by_scope(read_news(spark, tables_dir)), f"{out}/counts")
+    news = read_news(spark, tables_dir)
+    by_timestamp = fq.word_counts_by_timestamp(news)
+    counts = _write_parquet(fq.word_counts_by_scope(news, by_timestamp), f"{out}/counts")
     total = counts.where(F.col("scope") == "total").select("field", "word", "count")
     write_csv(total.orderBy("field", F.desc("count"), "word"), f"{out}/total_word_counts",
               partition_by=["field"])
-    for scope, label in (("timestamp", "date"), ("topic", "topic")):
-        part = counts.where(F.col("scope") == scope).select(
-            "field", F.col("group_value").alias(label), "word", "count")
-        write_csv(part.orderBy("field", label, F.desc("count"), "word"),
-                  f"{out}/per_{scope}_word_counts", partition_by=["field"])
+    write_csv(by_timestamp.select("field", F.col("group_value").alias("date"), "word", "count")
+              .sortWithinPartitions("field", "date", F.desc("count"), "word"),
+              f"{out}/per_timestamp_word_counts", partition_by=["field"])
+    topics = counts.where(F.col("scope") == "topic").select("field", F.col("group_value").alias("topic"), "word", "count")
+    write_csv(topics.orderBy("field", "topic", F.desc("count"), "word"), f"{out}/per_topic_word_counts",
+              partition_by=["field"])
     return counts.select("field", "scope", "group_value", "word", "count")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 import os
 import re
@@ -17,7 +18,7 @@ from newsfacets.operators import bag_of_words as bow
 from newsfacets.operators import models
 from newsfacets.operators.common import pearson, skew_join, spread, spread_evenly
 from newsfacets.operators.cooccurrence import pmi
-from newsfacets.operators.frequency import frequent_words, word_counts
+from newsfacets.operators.frequency import frequent_words, word_counts, word_counts_by_timestamp
 from newsfacets.plans import jobs, restart, stream_reports
 from newsfacets.session import shared_dir
 from newsfacets.sources import item_table
@@ -207,6 +208,36 @@ def test_characters_of_words_are_looked_up_not_searched_by_ranges(spark):
     assert cleaned == re.sub(r"[^A-Za-z0-9_ \t\n\x0B\f\r]", "", every.replace("-", " "))
 
 
+@pytest.fixture(scope="module")
+def dated(spark):
+    """Made-up items: one moment with many rows, rows without a date or a text, and others."""
+    day = dt.datetime(2016, 1, 1)
+    rows = [(day, "bank rate bank", "a")] * 40 + [(None, "no date", None)] * 3 + [
+        (day + dt.timedelta(hours=i), f"rate {i} rate w{i % 3}", None if i % 2 else "the end") for i in range(1, 30)]
+    return spark.createDataFrame([(i, t, h, "economy", d) for i, (d, t, h) in enumerate(rows)],
+                                 "IDLink long, Title string, Headline string, Topic string, PublishDate timestamp_ntz")
+
+
+def test_words_per_timestamp_are_counted_where_the_texts_arrive(spark, dated):
+    columns = ["field", "group_value", "word", "count"]
+    expected = _rows(word_counts(dated.withColumn("group_value", timestamp_text(F.col("PublishDate"))), by=["group_value"]).select(columns))
+    for task_rows in (10, 1000):  # with and without a crowded timestamp
+        assert _rows(word_counts_by_timestamp(dated, task_rows=task_rows).select(columns)) == expected
+    plan = word_counts_by_timestamp(dated)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_words_per_timestamp_are_written_in_order(spark, dated):
+    path, out = tempfile.mkdtemp(prefix="dated-"), tempfile.mkdtemp(prefix="counts-")
+    dated.write.mode("overwrite").parquet(f"{path}/news_items.parquet")
+    jobs.word_count_job(spark, path, out)
+    lines = []
+    for part in sorted(glob.glob(f"{out}/per_timestamp_word_counts/field=Title/part-*")):
+        with open(part) as f:
+            lines += [line.rstrip("\n").split(",") for line in f][1:]
+    assert len(lines) > 60 and lines == sorted(lines, key=lambda x: (x[0].strip('"'), -int(x[2]), x[1]))
+
+
 def test_rows_of_uneven_files_are_dealt_evenly(spark):
     uneven = spark.range(0, 1000, 1, 1).union(spark.range(0, 8, 1, 5))
     sizes = [r["count"] for r in spread_evenly(uneven, task_rows=100).groupBy(F.spark_partition_id()).count().collect()]
